@@ -21,12 +21,12 @@ def path(*keys: str) -> str:
 
 def get(typ: str, *keys: str, col: str = EVENT_COL) -> Column:
     """Field at ``keys`` cast to ``typ``; NULL when absent or not castable."""
-    return F.expr(f"try_variant_get({col}, \"{path(*keys)}\", '{typ}')")
+    return F.try_variant_get(F.col(col), path(*keys), typ)
 
 
 def raw(*keys: str, col: str = EVENT_COL) -> Column:
     """Field at ``keys`` as a VARIANT, without a cast."""
-    return F.expr(f"try_variant_get({col}, \"{path(*keys)}\")")
+    return F.try_variant_get(F.col(col), path(*keys), "variant")
 
 
 def kind(value: Column) -> Column:

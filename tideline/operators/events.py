@@ -52,11 +52,13 @@ def decode_events(log_lines: DataFrame, event_types: Iterable[str] | None = None
     src = log_lines.select("log_path", F.col("log_seq").alias("seq"), F.col("line").alias("payload"))
     if event_types is not None:
         src = src.filter(type_hint(F.col("payload"), wanted))
-    parsed = src.withColumn("v", F.expr("try_parse_json(payload)"))
-    event = F.expr("try_variant_get(v, '$.Event', 'string')")
+    # The parsed value is produced by a generator: filters on it cannot move below the
+    # generator, so each line is parsed once, after the lines are spread over tasks.
+    parsed = src.select("log_path", "seq", "payload", F.explode(F.array(F.try_parse_json("payload"))).alias("v"))
+    event = F.try_variant_get("v", "$.Event", "string")
     etype = F.regexp_replace(F.substring_index(event, ".", -1), "^SparkListener", "")
     return (
-        parsed.withColumn("event_type", F.when(F.expr("schema_of_variant(try_variant_get(v, '$.Event')) = 'STRING'"), etype))
+        parsed.withColumn("event_type", F.when(F.schema_of_variant(F.try_variant_get("v", "$.Event", "variant")) == "STRING", etype))
         .filter(F.col("event_type").isin(*wanted))
         .select("log_path", "seq", "event_type", "payload", "v")
     )

@@ -13,27 +13,6 @@ from tideline.operators.events import of_type
 JOB_COLUMNS = ["log_path", "app_id", "job_id", "submission_time", "completion_time", "duration_ms", "status", "stage_count"]
 
 
-def job_starts(events: DataFrame) -> DataFrame:
-    """The last start of each job: ``(log_path, job_id, start_seq, submission_time, stage_count)``."""
-    js = of_type(events, "JobStart").select(
-        "log_path",
-        "seq",
-        get("int", "Job ID").alias("job_id"),
-        get("bigint", "Submission Time").alias("submission_time"),
-        F.coalesce(F.size(get("array<string>", "Stage IDs")), F.lit(-1)).alias("_n"),
-    ).filter(F.col("job_id").isNotNull())
-    last = js.groupBy("log_path", "job_id").agg(
-        F.max_by(F.struct("seq", "submission_time", "_n"), "seq").alias("s")
-    )
-    return last.select(
-        "log_path",
-        "job_id",
-        F.col("s.seq").alias("start_seq"),
-        F.col("s.submission_time").alias("submission_time"),
-        F.when(F.col("s._n") < 0, 0).otherwise(F.col("s._n")).cast("int").alias("stage_count"),
-    )
-
-
 def _job_result() -> F.Column:
     jr = raw("Job Result")
     return F.coalesce(
@@ -44,39 +23,60 @@ def _job_result() -> F.Column:
 
 
 def build_jobs(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each job's times, duration, status and stage count; ``ids`` maps ``log_path`` to ``app_id``."""
-    starts = job_starts(events)
-    ends = of_type(events, "JobEnd").select(
+    """Each job's times, duration, status and stage count.
+
+    One aggregation per (log, job) over its start and end events.  The end
+    that matches the last start is the last end overall when that comes
+    later in the log, so no join between starts and ends is needed.
+    ``ids`` is ``app_ids`` over the same events.
+    """
+    is_start = F.col("event_type") == "JobStart"
+    rows = of_type(events, "JobStart", "JobEnd").select(
         "log_path",
         "seq",
         get("int", "Job ID").alias("job_id"),
-        get("bigint", "Completion Time").alias("completion_time"),
-        _job_result().alias("result"),
-    ).filter(F.col("job_id").isNotNull())
-    matched = (
-        ends.join(starts.select("log_path", "job_id", "start_seq"), ["log_path", "job_id"])
-        .filter(F.col("seq") > F.col("start_seq"))
+        is_start.alias("_start"),
+        F.when(
+            is_start,
+            F.struct(
+                get("bigint", "Submission Time").alias("submission_time"),
+                F.coalesce(F.size(get("array<string>", "Stage IDs")), F.lit(0)).alias("stage_count"),
+            ),
+        ).alias("_s"),
+        F.when(
+            ~is_start, F.struct(get("bigint", "Completion Time").alias("completion_time"), _job_result().alias("result"))
+        ).alias("_e"),
+    )
+    start_seq = F.when(F.col("_start"), F.col("seq"))
+    end_seq = F.when(~F.col("_start"), F.col("seq"))
+    agg = (
+        rows.filter(F.col("job_id").isNotNull())
         .groupBy("log_path", "job_id")
-        .agg(F.max_by(F.struct("completion_time", "result"), "seq").alias("e"))
+        .agg(
+            F.max(start_seq).alias("_sseq"),
+            F.max_by("_s", start_seq).alias("s"),
+            F.max(end_seq).alias("_eseq"),
+            F.max_by("_e", end_seq).alias("_last_end"),
+        )
+        .filter(F.col("_sseq").isNotNull())
     )
-    res = F.lower(F.col("e.result"))
+    e = F.when(F.col("_eseq") > F.col("_sseq"), F.col("_last_end"))
+    res = F.lower(e["result"])
     status = (
-        F.when(F.col("e").isNull(), "RUNNING")
+        F.when(e.isNull(), "RUNNING")
         .when(res.isNull() | res.contains("succeed") | res.contains("success"), "SUCCEEDED")
         .otherwise("FAILED")
     )
-    return (
-        attach_app_id(starts.join(matched, ["log_path", "job_id"], "left"), ids)
-        .select(
-            "log_path",
-            "app_id",
-            "job_id",
-            "submission_time",
-            F.col("e.completion_time").alias("completion_time"),
-            clamp_duration(F.col("e.completion_time"), F.col("submission_time")).alias("duration_ms"),
-            status.alias("status"),
-            "stage_count",
-        )
+    completion = e["completion_time"]
+    return attach_app_id(agg, ids).select(
+        "log_path",
+        "app_id",
+        "job_id",
+        F.col("s.submission_time").alias("submission_time"),
+        completion.alias("completion_time"),
+        clamp_duration(completion, F.col("s.submission_time")).alias("duration_ms"),
+        status.alias("status"),
+        F.col("s.stage_count").cast("int").alias("stage_count"),
     )
 
 

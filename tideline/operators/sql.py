@@ -95,117 +95,106 @@ def _job_ids_on_event() -> Column:
     return F.coalesce(*options, F.array().cast("array<int>"))
 
 
-def _executions(events: DataFrame) -> DataFrame:
-    """Start and matched end of each execution, before job links."""
-    keys = ["log_path", "execution_id"]
-    kept = sql_statement_events(events)
-    start_fields = of_type(events, "SQLExecutionStart").select(
+def _execution_state(events: DataFrame) -> DataFrame:
+    """One aggregation per (log, execution id) over kept starts, ends and the job starts naming it.
+
+    The end that matches the last kept start is the last end overall when it
+    comes later in the log.  Job starts are collected per execution (a few
+    per execution) and filtered by position after the aggregation.
+    """
+    t = F.col("event_type")
+    is_start, is_end, is_job = t == "SQLExecutionStart", t == "SQLExecutionEnd", t == "JobStart"
+    text = first_nonempty_string(*SQL_TEXT_KEYS)
+    desc = get("string", "description")
+    kept_start = is_start & (~is_blank(text) | looks_like_sql(desc))
+    rows = of_type(events, "SQLExecutionStart", "SQLExecutionEnd", "JobStart").select(
         "log_path",
         "seq",
-        get("string", "description").alias("description"),
-        first_nonempty_string(*PLAN_KEYS).alias("plan"),
-        event_time().alias("start_time"),
+        "event_type",
+        F.when(is_job, get("string", "Properties", "spark.sql.execution.id").try_cast("int"))
+        .otherwise(execution_id())
+        .alias("execution_id"),
+        kept_start.alias("_kept"),
+        F.when(
+            kept_start,
+            F.struct(
+                F.when(~is_blank(text), text).otherwise(desc).alias("statement"),
+                desc.alias("description"),
+                first_nonempty_string(*PLAN_KEYS).alias("plan"),
+                event_time().alias("start_time"),
+            ),
+        ).alias("_s"),
+        F.when(
+            is_end,
+            F.struct(
+                event_time().alias("end_time"),
+                error_text().alias("error"),
+                _job_ids_on_event().alias("end_jobs"),
+                desc.alias("description"),
+                first_nonempty_string(*PLAN_KEYS).alias("plan"),
+            ),
+        ).alias("_e"),
+        F.when(is_end & ~is_blank(text), text).alias("_end_text"),
+        F.when(is_job, F.struct(F.col("seq").alias("seq"), get("int", "Job ID").alias("job_id"))).alias("_job"),
     )
-    starts = (
-        kept.join(start_fields, ["log_path", "seq"])
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct("seq", "statement", "description", "plan", "start_time"), "seq").alias("s"))
-    )
-    ends = of_type(events, "SQLExecutionEnd").select(
-        "log_path",
-        "seq",
-        execution_id().alias("execution_id"),
-        first_nonempty_string(*SQL_TEXT_KEYS).alias("text"),
-        get("string", "description").alias("description"),
-        first_nonempty_string(*PLAN_KEYS).alias("plan"),
-        event_time().alias("end_time"),
-        error_text().alias("error"),
-        _job_ids_on_event().alias("end_jobs"),
-    ).filter(F.col("execution_id").isNotNull())
-    end_struct = F.struct("seq", "end_time", "error", "end_jobs", "text", "description", "plan")
-
-    with_start = (
-        ends.join(starts.select(*keys, F.col("s.seq").alias("_sseq")), keys)
-        .filter(F.col("seq") > F.col("_sseq"))
-        .groupBy(*keys)
-        .agg(F.max_by(end_struct, "seq").alias("e"))
-    )
-    started = starts.join(with_start, keys, "left").select(
-        *keys,
-        F.col("s.seq").alias("start_seq"),
-        F.col("s.statement").alias("sql_text"),
-        F.col("s.description").alias("description"),
-        F.col("s.plan").alias("plan"),
-        F.col("s.start_time").alias("start_time"),
-        "e",
-    )
-    end_only = (
-        ends.join(starts.select(*keys), keys, "left_anti")
-        .groupBy(*keys)
+    start_seq = F.when(F.col("_kept"), F.col("seq"))
+    end_seq = F.when(F.col("event_type") == "SQLExecutionEnd", F.col("seq"))
+    agg = (
+        rows.filter(F.col("execution_id").isNotNull() & (F.col("_kept") | (F.col("event_type") != "SQLExecutionStart")))
+        .groupBy("log_path", "execution_id")
         .agg(
-            F.max_by(end_struct, "seq").alias("e"),
-            F.max_by("text", F.when(~is_blank(F.col("text")), F.col("seq"))).alias("sql_text"),
-        )
-        .filter(F.col("sql_text").isNotNull())
-        .select(
-            *keys,
-            F.lit(None).cast("bigint").alias("start_seq"),
-            "sql_text",
-            F.col("e.description").alias("description"),
-            F.col("e.plan").alias("plan"),
-            F.lit(None).cast("bigint").alias("start_time"),
-            "e",
+            F.max(start_seq).alias("start_seq"),
+            F.max_by("_s", start_seq).alias("s"),
+            F.max(end_seq).alias("_eseq"),
+            F.max_by("_e", end_seq).alias("_last_end"),
+            F.max_by("_end_text", F.when(F.col("_end_text").isNotNull(), F.col("seq"))).alias("_end_text"),
+            F.collect_list("_job").alias("_jobs"),
         )
     )
-    return started.unionByName(end_only)
+    started = F.col("start_seq").isNotNull()
+    agg = agg.filter(started | F.col("_end_text").isNotNull())
+    e = F.when(started, F.when(F.col("_eseq") > F.col("start_seq"), F.col("_last_end"))).otherwise(F.col("_last_end"))
+    by_property = F.when(
+        started,
+        F.transform(F.filter("_jobs", lambda j: (j["seq"] > F.col("start_seq")) & j["job_id"].isNotNull()), lambda j: j["job_id"]),
+    ).otherwise(F.array().cast("array<int>"))
+    ids = F.array_sort(F.array_distinct(F.concat(by_property, F.coalesce(e["end_jobs"], F.array().cast("array<int>")))))
+    return agg.select(
+        "log_path",
+        "execution_id",
+        "start_seq",
+        F.when(started, F.col("s.statement")).otherwise(F.col("_end_text")).alias("sql_text"),
+        F.when(started, F.col("s.description")).otherwise(e["description"]).alias("description"),
+        F.when(started, F.col("s.plan")).otherwise(e["plan"]).alias("plan"),
+        F.when(started, F.col("s.start_time")).alias("start_time"),
+        e.alias("e"),
+        F.to_json(ids).alias("job_ids"),
+    )
 
 
-def link_sql_jobs(events: DataFrame, executions: DataFrame | None = None) -> DataFrame:
+def link_sql_jobs(events: DataFrame) -> DataFrame:
     """Distinct job ids per execution: jobs started under its id after its start, plus ids on its end."""
-    keys = ["log_path", "execution_id"]
-    ex = executions if executions is not None else _executions(events)
-    props_id = get("string", "Properties", "spark.sql.execution.id").try_cast("int")
-    job_starts = (
-        of_type(events, "JobStart")
-        .select("log_path", "seq", props_id.alias("execution_id"), get("int", "Job ID").alias("job_id"))
-        .filter(F.col("execution_id").isNotNull() & F.col("job_id").isNotNull())
-    )
-    by_property = (
-        job_starts.join(ex.filter(F.col("start_seq").isNotNull()).select(*keys, "start_seq"), keys)
-        .filter(F.col("seq") > F.col("start_seq"))
-        .groupBy(*keys)
-        .agg(F.collect_set("job_id").alias("_prop_jobs"))
-    )
-    linked = ex.select(*keys, F.coalesce(F.col("e.end_jobs"), F.array().cast("array<int>")).alias("_end_jobs")).join(
-        by_property, keys, "left"
-    )
-    ids = F.array_sort(F.array_distinct(F.concat(F.coalesce("_prop_jobs", F.array().cast("array<int>")), F.col("_end_jobs"))))
-    return linked.select(*keys, F.to_json(ids).alias("job_ids"))
+    return _execution_state(events).select("log_path", "execution_id", "job_ids")
 
 
 def build_sql_executions(events: DataFrame, ids: DataFrame) -> DataFrame:
     """Statement, plan, times, status, error and linked jobs per SQL execution."""
-    keys = ["log_path", "execution_id"]
-    ex = _executions(events)
-    links = link_sql_jobs(events, ex)
+    ex = _execution_state(events)
     start = F.coalesce(F.col("start_time"), F.lit(0).cast("bigint"))
     end = F.col("e.end_time")
     duration = F.when(start > 0, clamp_duration(end, start)).otherwise(F.lit(0).cast("bigint"))
     status = F.when(F.col("e").isNull(), "RUNNING").when(F.col("e.error").isNotNull(), "FAILED").otherwise("SUCCEEDED")
-    return (
-        attach_app_id(ex.join(links, keys, "left"), ids)
-        .select(
-            "log_path",
-            "app_id",
-            "execution_id",
-            "sql_text",
-            nonempty(F.col("description")).alias("description"),
-            nonempty(F.col("plan")).alias("physical_plan_description"),
-            start.alias("start_time"),
-            end.alias("end_time"),
-            duration.alias("duration_ms"),
-            F.coalesce(F.col("job_ids"), F.lit("[]")).alias("job_ids"),
-            status.alias("status"),
-            F.substring(F.col("e.error"), 1, ERROR_TEXT_LIMIT).alias("error_message"),
-        )
+    return attach_app_id(ex, ids).select(
+        "log_path",
+        "app_id",
+        "execution_id",
+        "sql_text",
+        nonempty(F.col("description")).alias("description"),
+        nonempty(F.col("plan")).alias("physical_plan_description"),
+        start.alias("start_time"),
+        end.alias("end_time"),
+        duration.alias("duration_ms"),
+        "job_ids",
+        status.alias("status"),
+        F.substring(F.col("e.error"), 1, ERROR_TEXT_LIMIT).alias("error_message"),
     )

@@ -208,45 +208,70 @@ def group_percentile(samples: DataFrame, ps: tuple[float, ...] = (0.5, 0.95), ke
 def build_stages(events: DataFrame, ids: DataFrame, owners: DataFrame, samples: DataFrame) -> DataFrame:
     """The last completed attempt of each stage with status, timing, counters and task statistics.
 
-    ``ids`` maps logs to app ids, ``owners`` is ``map_stages_to_jobs`` and
-    ``samples`` is ``task_samples`` over the same events.
+    One aggregation per (log, stage) over its submitted and completed events
+    picks the last completion and the submission of the same attempt before
+    it; task statistics are aggregated per attempt separately.  ``ids`` maps
+    logs to app ids, ``owners`` is ``map_stages_to_jobs`` and ``samples`` is
+    ``task_samples`` over the same events.
     """
-    done = completed_stages(events)
-    fields = [c for c in done.columns if c not in ("log_path", "stage_id")]
-    last = done.groupBy("log_path", "stage_id").agg(F.max_by(F.struct(*fields), "seq").alias("c"))
-    last = last.select("log_path", "stage_id", "c.*")
-
-    keys = ["log_path", "stage_id", "stage_attempt"]
-    submitted = of_type(events, "StageSubmitted").select(
+    si = "Stage Info"
+    done = F.col("event_type") == "StageCompleted"
+    rows = of_type(events, "StageSubmitted", "StageCompleted").select(
         "log_path",
-        F.col("seq").alias("_sseq"),
-        get("int", "Stage Info", "Stage ID").alias("stage_id"),
-        F.coalesce(get("int", "Stage Info", "Stage Attempt ID"), F.lit(0)).alias("stage_attempt"),
-        get("string", "Stage Info", "Stage Name").alias("_name"),
-        get("bigint", "Stage Info", "Submission Time").alias("_sub"),
-        get("int", "Stage Info", "Number of Tasks").alias("_ntasks"),
+        "seq",
+        "event_type",
+        get("int", si, "Stage ID").alias("stage_id"),
+        F.coalesce(get("int", si, "Stage Attempt ID"), F.lit(0)).alias("stage_attempt"),
+        F.struct(
+            get("string", si, "Stage Name").alias("stage_name"),
+            get("bigint", si, "Submission Time").alias("submission_time"),
+            get("int", si, "Number of Tasks").alias("num_tasks"),
+        ).alias("_info"),
+        F.when(
+            done,
+            F.struct(
+                get("bigint", si, "Completion Time").alias("completion_time"),
+                get("int", si, "Number of Failed Tasks").alias("num_failed_tasks"),
+                get("string", si, "Failure Reason").alias("failure_reason"),
+                *io_counters(),
+            ),
+        ).alias("_done"),
+    ).filter(F.col("stage_id").isNotNull())
+    cseq = F.when(done, F.col("seq"))
+    submitted = F.when(~done, F.struct("seq", "stage_attempt", "_info"))
+    agg = (
+        rows.groupBy("log_path", "stage_id")
+        .agg(
+            F.max_by(F.struct("seq", "stage_attempt", "_info", "_done"), cseq).alias("c"),
+            F.collect_list(F.when(done, F.struct("stage_attempt", "seq"))).alias("_completions"),
+            F.collect_list(submitted).alias("_submits"),
+        )
+        .filter(F.col("c").isNotNull())
     )
-    sub = (
-        submitted.join(last.select(*keys, F.col("seq").alias("_cseq")), keys)
-        .filter(F.col("_sseq") < F.col("_cseq"))
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct("_name", "_sub", "_ntasks"), "_sseq").alias("s"))
+    attempt = F.col("c.stage_attempt")
+    sub = F.array_max(F.filter("_submits", lambda x: (x["stage_attempt"] == attempt) & (x["seq"] < F.col("c.seq"))))
+    first_completion = F.array_min(
+        F.transform(F.filter("_completions", lambda x: x["stage_attempt"] == attempt), lambda x: x["seq"])
     )
-
-    completions = done.groupBy(*keys).agg(F.min("seq").alias("completed_seq"))
-    stats = _attempt_stats(samples, completions).select(*_stats_select(keys), "_failed_all")
-
-    out = (
-        last.join(sub, keys, "left")
-        .join(stats, keys, "left")
-        .join(owners, ["log_path", "stage_id"], "left")
-        
+    stages = agg.select(
+        "log_path",
+        "stage_id",
+        attempt.alias("stage_attempt"),
+        F.col("c.seq").alias("_cseq"),
+        first_completion.alias("completed_seq"),
+        F.coalesce(sub["_info"], F.col("c._info")).alias("_info"),
+        F.col("c._done").alias("_done"),
     )
-    name = F.coalesce(F.col("s._name"), F.col("stage_name"), F.concat(F.lit("Stage "), F.col("stage_id").cast("string")))
-    sub_time = F.coalesce(F.col("s._sub"), F.col("submission_time"))
-    ntasks = F.coalesce(F.col("s._ntasks"), F.col("num_tasks"), F.lit(0))
-    failed = F.coalesce(F.col("num_failed_tasks"), F.col("_failed_all").cast("int"), F.lit(0))
-    status = F.when(F.coalesce(F.col("failure_reason"), F.lit("")) != "", "FAILED").otherwise("SUCCEEDED")
+
+    keys = ["log_path", "stage_id", "stage_attempt"]
+    stats = _attempt_stats(samples, stages.select(*keys, "completed_seq")).select(*_stats_select(keys), "_failed_all")
+    out = stages.join(stats, keys, "left").join(owners, ["log_path", "stage_id"], "left")
+
+    info, d = F.col("_info"), F.col("_done")
+    name = F.coalesce(info["stage_name"], F.concat(F.lit("Stage "), F.col("stage_id").cast("string")))
+    sub_time = info["submission_time"]
+    failed = F.coalesce(d["num_failed_tasks"], F.col("_failed_all").cast("int"), F.lit(0))
+    status = F.when(F.coalesce(d["failure_reason"], F.lit("")) != "", "FAILED").otherwise("SUCCEEDED")
     z = _zero()
     return attach_app_id(out, ids).select(
         "log_path",
@@ -256,11 +281,11 @@ def build_stages(events: DataFrame, ids: DataFrame, owners: DataFrame, samples:
         "stage_attempt",
         name.alias("stage_name"),
         sub_time.alias("submission_time"),
-        "completion_time",
-        clamp_duration(F.col("completion_time"), sub_time).alias("duration_ms"),
+        d["completion_time"].alias("completion_time"),
+        clamp_duration(d["completion_time"], sub_time).alias("duration_ms"),
         status.alias("status"),
-        *IO_COLUMNS,
-        ntasks.cast("int").alias("num_tasks"),
+        *[d[c].alias(c) for c in IO_COLUMNS],
+        F.coalesce(info["num_tasks"], F.lit(0)).cast("int").alias("num_tasks"),
         failed.cast("int").alias("num_failed_tasks"),
         *[F.coalesce(F.col(c), z).alias(c) for c in STAT_COLUMNS[:4]],
         F.coalesce(F.col("skew_factor"), F.lit(0.0)).alias("skew_factor"),

@@ -60,11 +60,26 @@ def _distinct_counts(lines: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def read_log_lines(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows over at least ``min_partitions`` tasks when the scan yields fewer splits.
+
+    A lines table stored as a few large Parquet row groups scans as a few
+    tasks, and the JSON parse that follows would run on a few cores.  Large
+    inputs already have more splits than cores and are left as they are.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, "file_path", "line_no")
+
+
+def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
     """One row per distinct ``(file_path, line_no)``, tagged with its log and numbered within it."""
     src = lines.select("file_path", F.col("line_no").cast("bigint").alias("line_no"), "line")
     if listing is not None:
         src = src.join(listing.select("file_path").distinct(), "file_path", "left_semi")
+    src = spread(src, min_partitions)
 
     files = _distinct_counts(src, file_line_stats(src))
     files = (
