@@ -477,7 +477,9 @@ def app_full_profile(
 
     a = scoped(apps).groupBy("app_id").agg(
         F.max_by(
-            F.struct("app_name", "app_user", "status", "duration_ms"), F.struct("create_time", "start_time")
+            F.struct("app_name", "app_user", "status", "duration_ms"),
+            # Latest write, then latest start; remaining ties go to the longest, then the greatest status, name, user.
+            F.struct("create_time", "start_time", "duration_ms", "status", "app_name", "app_user"),
         ).alias("a")
     )
     j = scoped(jobs).groupBy("app_id").agg(
