@@ -62,7 +62,7 @@ def _entries(props: Column) -> Column:
     as_map = F.map_entries(F.from_json(props, "map<string,string>"))
     as_pairs = F.transform(
         F.from_json(props, "array<array<string>>"),
-        lambda p: F.struct(p[0].alias("key"), p[1].alias("value")),
+        lambda p: F.struct(F.get(p, 0).alias("key"), F.get(p, 1).alias("value")),
     )
     trimmed = F.ltrim(props)
     return F.when(trimmed.startswith("{"), as_map).when(trimmed.startswith("["), as_pairs)

@@ -60,7 +60,7 @@ def _zero() -> Column:
 
 
 def _accumulator(acc: Column, name: str) -> Column:
-    hit = F.element_at(F.filter(acc, lambda a: a["Name"] == F.lit("internal.metrics." + name)), 1)
+    hit = F.try_element_at(F.filter(acc, lambda a: a["Name"] == F.lit("internal.metrics." + name)), F.lit(1))
     return F.coalesce(hit["Value"], _zero())
 
 

@@ -94,6 +94,14 @@ class Warehouse:
         self.spark.catalog.dropTempView(view)
         return n
 
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace exactly the (dt, cluster) partitions present in ``rows`` (the table overwrites dynamically)."""
+        view = f"_repl_{table}"
+        rows.select(*data_columns(table), *PARTITION_COLUMNS).createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in (*data_columns(table), *PARTITION_COLUMNS))
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (dt, cluster_name) SELECT {cols} FROM {view}")
+        self.spark.catalog.dropTempView(view)
+
     def append(self, table: str, rows: DataFrame) -> None:
         rows.select(*data_columns(table), *PARTITION_COLUMNS).write.insertInto(self.name(table), overwrite=False)
 
@@ -126,7 +134,8 @@ def create_warehouse(spark: SparkSession, db: str, root: str, tables: dict[str,
                          if c.strip().split(" ")[0] not in PARTITION_COLUMNS)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({data}, dt STRING, cluster_name STRING) "
-            f"USING parquet PARTITIONED BY (dt, cluster_name) LOCATION '{wh.location(table)}'"
+            f"USING parquet OPTIONS ('partitionOverwriteMode' 'dynamic') "
+            f"PARTITIONED BY (dt, cluster_name) LOCATION '{wh.location(table)}'"
         )
         if _has_data(spark, wh.location(table)):
             spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.warehouse.catalog import PARTITION_COLUMNS, Warehouse, data_columns
+from tideline.warehouse.catalog import Warehouse
 from tideline.warehouse.schemas import FACT_TABLES
 
 
@@ -32,9 +32,5 @@ def repair_duplicates(wh: Warehouse, table: str) -> DataFrame:
     )
     affected = rows.join(dup_scopes, ["cluster_name", "dt"], "left_semi")
     repaired = keep_latest(affected, keys).checkpoint(eager=True)
-    (
-        repaired.select(*data_columns(table), *PARTITION_COLUMNS)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(wh.name(table), overwrite=True)
-    )
+    wh.overwrite_partitions(table, repaired)
     return repaired
