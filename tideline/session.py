@@ -17,8 +17,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _export_package_path() -> None:
+    """Let Python worker processes of a local session import this package."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = root + (os.pathsep + current if current else "")
+
+
 def local_session(app_name: str = "tideline", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A ``local[cores]`` session with the settings the library expects (UTC, AQE, no UI)."""
+    _export_package_path()
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
