@@ -143,10 +143,9 @@ def merge_into_scope(wh: Warehouse, facts, cluster: str, dt: str) -> tuple[DataF
     for builder, table in FACT_BY_BUILDER.items():
         batch = conform(table, getattr(facts, builder), cluster, dt)
         stored = wh.scope(table, dt, cluster)
-        merged = merge_rows(stored, batch, winners).checkpoint(eager=True)
-        counts[table] = wh.overwrite_scope(table, merged.drop("source"), dt, cluster, FACT_TABLES[table][1])
+        staged, counts[table] = wh.overwrite_scope_staged(table, merge_rows(stored, batch, winners), dt, cluster, FACT_TABLES[table][1])
         if table == "spark_applications":
-            merged_apps = merged
+            merged_apps = staged
     return merged_apps, counts
 
 
@@ -170,7 +169,11 @@ def ingest_day(
     pending = pending_logs(cands, wh.table("spark_parser_status"), s.cluster, s.dt).checkpoint(eager=True)
     files = files_of_logs(listing, pending)
     log_lines = log_lines_for(spark, files, lines)
-    events = decode_events(log_lines).checkpoint(eager=True)
+    # Parse once; keep raw text only where a builder reads it (environment updates).
+    events = decode_events(log_lines)
+    events = events.withColumn(
+        "payload", F.when(F.col("event_type") == "EnvironmentUpdate", F.col("payload"))
+    ).checkpoint(eager=True)
     facts = build_facts(events, s.policy, s.collect_tasks)
 
     outcomes = log_outcomes(pending, log_lines, events).checkpoint(eager=True)

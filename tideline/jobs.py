@@ -180,9 +180,9 @@ def skewed_stages_from_logs(spark, root, cluster=DEFAULT_CLUSTER, dt="2024-06-06
     files = files_of_logs(listing, logs)
     lines = read_log_lines(T.event_lines(spark, root).join(files.select("file_path"), "file_path", "left_semi"))
     ev = decode_events(lines)
-    ids = _ids(ev)
-    stages = G.build_stages(ev, ids, J.map_stages_to_jobs(ev), G.task_samples(ev))
-    apps = A.build_applications(ev, J.build_jobs(ev, ids), X.build_executors(ev, ids))
+    stages = G.build_stages(ev, _ids(ev), J.map_stages_to_jobs(ev), G.task_samples(ev))
+    # Id and name are all the report takes from the applications table; read them from the start events.
+    apps = A.attach_app_name(stages.select("log_path").distinct(), A.app_names(ev))
     return reports.top_skewed(stages.drop("app_id"), apps, min_skew, k, ["log_path"])
 
 

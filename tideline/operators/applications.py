@@ -66,6 +66,31 @@ def app_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def app_names(events: DataFrame) -> DataFrame:
+    """``(log_path, app_id, app_name)`` of logs, as the applications table has them, from ApplicationStart lines only.
+
+    Joined on ``log_path`` to rows that come from a log's events, it gives the
+    same id and name as the applications table without parsing other lines.
+    """
+    starts = of_type(events, "ApplicationStart")
+    unknown = F.lit("unknown")
+    last = starts.groupBy("log_path").agg(
+        F.max_by(F.struct(get("string", "App ID").alias("i"), get("string", "App Name").alias("n")), "seq").alias("s")
+    )
+    return last.select("log_path", F.coalesce("s.i", unknown).alias("app_id"), F.coalesce("s.n", unknown).alias("app_name"))
+
+
+def attach_app_name(df: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``app_id`` and ``app_name`` to rows of logs with events (path id and 'unknown' without a start)."""
+    n = names.withColumnRenamed("app_id", "_i").withColumnRenamed("app_name", "_n")
+    return (
+        df.join(n, "log_path", "left")
+        .withColumn("app_id", F.coalesce(F.col("_i"), P.app_id_from_name(F.col("log_path"))))
+        .withColumn("app_name", F.coalesce(F.col("_n"), F.lit("unknown")))
+        .drop("_i", "_n")
+    )
+
+
 def attach_app_id(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``app_id``: from the log's ApplicationStart, else from its path."""
     return df.join(ids.withColumnRenamed("app_id", "_start_id"), "log_path", "left").withColumn(

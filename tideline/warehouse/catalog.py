@@ -79,9 +79,14 @@ class Warehouse:
 
         Output files: rows div 100000, at least 1, at most ``file_cap``.
         """
+        return self.overwrite_scope_staged(table, rows, dt, cluster, file_cap)[1]
+
+    def overwrite_scope_staged(self, table: str, rows: DataFrame, dt: str, cluster: str, file_cap: int | None = None):
+        """As :meth:`overwrite_scope`; also returns the staged rows (extra columns kept) for later use."""
         ensure_checkpoint_dir(self.spark)
         cap = file_cap if file_cap is not None else FACT_TABLES.get(table, ((), 20))[1]
-        staged = rows.select(*data_columns(table)).checkpoint(eager=True)
+        kept = rows.checkpoint(eager=True)
+        staged = kept.select(*data_columns(table))
         n = staged.count()
         files = max(1, min(cap, n // ROWS_PER_FILE))
         view = f"_stage_{table}_{abs(hash((dt, cluster))) % 10**8}"
@@ -92,7 +97,7 @@ class Warehouse:
             f"SELECT {cols} FROM {view}"
         )
         self.spark.catalog.dropTempView(view)
-        return n
+        return kept, n
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace exactly the (dt, cluster) partitions present in ``rows`` (the table overwrites dynamically)."""
