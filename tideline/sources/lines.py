@@ -16,6 +16,9 @@ Scale notes
 * The per-log numbering is ``offset(file) + position``; offsets come from the
   per-file statistics, so no task ever holds a whole log and one huge log is
   spread over as many tasks as its splits.
+* The per-file table is computed once and checkpointed (it is small), so every
+  consumer of the lines reuses it; it is broadcast to the line scan when it has
+  at most ``MAX_BROADCAST_FILES`` rows, else joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from tideline.functions import paths as P
 
 LINE_COLUMNS = ["log_path", "file_path", "part_index", "line_no", "log_seq", "line"]
 _WIDE = "decimal(38,0)"
+# The per-file table (a path, a log path and three numbers per file, about 250 bytes) is
+# broadcast to the line scan only up to this many files (~125 MB); beyond it the join shuffles.
+MAX_BROADCAST_FILES = 500_000
 
 
 def file_line_stats(lines: DataFrame) -> DataFrame:
@@ -95,9 +101,10 @@ def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_parti
             ).cast("bigint"),
         )
         .select("file_path", "log_path", "part_index", "_offset", "_clean")
+        .checkpoint(eager=True)
     )
-
-    tagged = src.join(files, "file_path")
+    small = files.count() <= MAX_BROADCAST_FILES
+    tagged = src.join(F.broadcast(files) if small else files, "file_path")
     clean = tagged.filter(F.col("_clean")).withColumn("_pos", F.col("line_no"))
     w = Window.partitionBy("file_path").orderBy("line_no")
     dirty = (
