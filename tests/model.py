@@ -529,3 +529,67 @@ def configs(evs_by_log, n=200, max_len=1024):
                 v = v[:max_len] + "...(truncated)"
             out[(lp, k)] = (ids[lp], v, e[2])
     return out
+
+
+def tasks(evs_by_log):
+    ids = app_ids(evs_by_log)
+    out = {}
+    for lp, evs in evs_by_log.items():
+        for seq, t, o, _ in evs:
+            if t != "TaskEnd":
+                continue
+            ti = o.get("Task Info") if isinstance(o.get("Task Info"), dict) else {}
+            tm = o.get("Task Metrics") if isinstance(o.get("Task Metrics"), dict) else {}
+            launch, finish = _i(ti.get("Launch Time")), _i(ti.get("Finish Time"))
+            status = "FAILED" if ti.get("Failed") is True else ("KILLED" if ti.get("Killed") is True else "SUCCESS")
+            att = _i(o.get("Stage Attempt ID"))
+            out[(lp, seq)] = (
+                ids[lp], _i(o.get("Stage ID")), 0 if att is None else att, _i(ti.get("Task ID")), _s(ti.get("Executor ID")),
+                _s(ti.get("Host")), launch, finish, dur(finish, launch), status,
+                _i(_g(tm, "Input Metrics", "Bytes Read")) or 0, _i(_g(tm, "Output Metrics", "Bytes Written")) or 0,
+                (_i(_g(tm, "Shuffle Read Metrics", "Local Bytes Read")) or 0) + (_i(_g(tm, "Shuffle Read Metrics", "Remote Bytes Read")) or 0),
+                _i(_g(tm, "Shuffle Write Metrics", "Shuffle Bytes Written")) or 0, _i(tm.get("JVM GC Time")) or 0,
+            )
+    return out
+
+
+def owners(evs_by_log):
+    out = {}
+    for lp, evs in evs_by_log.items():
+        for seq, t, o, _ in evs:
+            if t == "JobStart" and _i(o.get("Job ID")) is not None and isinstance(o.get("Stage IDs"), list):
+                for s in o["Stage IDs"]:
+                    if _i(s) is not None:
+                        out[(lp, _i(s))] = _i(o.get("Job ID"))
+    return out
+
+
+def stage_io(evs_by_log):
+    out = {}
+    for lp, evs in evs_by_log.items():
+        for seq, t, o, _ in evs:
+            if t == "StageCompleted":
+                si = o.get("Stage Info") if isinstance(o.get("Stage Info"), dict) else {}
+                sid = _i(si.get("Stage ID"))
+                if sid is not None:
+                    att = _i(si.get("Stage Attempt ID"))
+                    out[(lp, sid, 0 if att is None else att)] = io_of(si)
+    return out
+
+
+def statements(evs_by_log):
+    out = {}
+    for lp, evs in evs_by_log.items():
+        for seq, t, o, _ in evs:
+            if t != "SQLExecutionStart":
+                continue
+            raw_id = _first_str(o, EXEC_KEYS)
+            eid = _i(raw_id) if raw_id is not None and re.fullmatch(r"\s*-?[0-9]+\s*", raw_id) else None
+            if eid is None:
+                continue
+            text, desc = _first_str(o, TEXT_KEYS), _s(o.get("description"))
+            if not _blank(text):
+                out[(lp, seq)] = (eid, text, "sqlText")
+            elif sql_like(desc):
+                out[(lp, seq)] = (eid, desc, "description")
+    return out

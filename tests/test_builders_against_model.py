@@ -137,3 +137,44 @@ def test_configs_match(spark, case):
     expect = model.configs(evs)
     got = {(r.log_path, r.config_key): (r.app_id, r.config_value, r.config_category) for r in J.build_configs(spark, root).collect()}
     assert got == expect
+
+
+def test_tasks_match(spark, case):
+    root, evs = case
+    got = {
+        (r.log_path, r.seq): (r.app_id, r.stage_id, r.stage_attempt, r.task_id, r.executor_id, r.host, r.launch_time,
+                              r.finish_time, r.duration_ms, r.status, r.input_bytes, r.output_bytes, r.shuffle_read_bytes,
+                              r.shuffle_write_bytes, r.gc_time)
+        for r in J.build_tasks(spark, root).collect()
+    }
+    assert got == model.tasks(evs)
+
+
+def test_owners_match(spark, case):
+    root, evs = case
+    got = {(r.log_path, r.stage_id): r.job_id for r in J.map_stages_to_jobs(spark, root).collect()}
+    assert got == model.owners(evs)
+
+
+def test_stage_io_match(spark, case):
+    root, evs = case
+    got = {
+        (r.log_path, r.stage_id, r.stage_attempt): (r.input_bytes, r.input_records, r.output_bytes, r.output_records,
+                                                     r.shuffle_read_bytes, r.shuffle_read_records, r.shuffle_write_bytes,
+                                                     r.shuffle_write_records)
+        for r in J.stage_io_metrics(spark, root).collect()
+    }
+    assert got == model.stage_io(evs)
+
+
+def test_statements_match(spark, case):
+    root, evs = case
+    got = {(r.log_path, r.seq): (r.execution_id, r.statement, r.source) for r in J.sql_statement_events(spark, root).collect()}
+    assert got == model.statements(evs)
+
+
+def test_resources_match(spark, case):
+    root, evs = case
+    apps = model.applications(evs)
+    got = {r.log_path: (r.executor_count, r.total_cores, r.total_memory_mb) for r in J.application_resources(spark, root).collect()}
+    assert got == {lp: v[8:11] for lp, v in apps.items()}
