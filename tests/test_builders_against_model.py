@@ -178,3 +178,25 @@ def test_resources_match(spark, case):
     apps = model.applications(evs)
     got = {r.log_path: (r.executor_count, r.total_cores, r.total_memory_mb) for r in J.application_resources(spark, root).collect()}
     assert got == {lp: v[8:11] for lp, v in apps.items()}
+
+
+def test_executor_task_time_match(spark, case):
+    root, evs = case
+    expect = {}
+    for (lp, _), t in model.tasks(evs).items():
+        key = (lp, t[0], t[4], t[5])
+        e = expect.setdefault(key, [0, 0, 0, 0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += t[9] == "FAILED"
+        e[2] += t[9] == "KILLED"
+        e[3] += t[8]
+        e[4] += t[14]
+        e[5] += t[10]
+        e[6] += t[12]
+        e[7] += t[13]
+    got = {
+        (r.log_path, r.app_id, r.executor_id, r.host): [r.tasks, r.failed_tasks, r.killed_tasks, r.task_time_ms, r.gc_time_ms,
+                                                         r.input_bytes, r.shuffle_read_bytes, r.shuffle_write_bytes]
+        for r in J.executor_task_time(spark, root).collect()
+    }
+    assert got == expect

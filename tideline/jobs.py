@@ -173,6 +173,11 @@ def build_tasks(spark, root):
     return K.build_tasks(ev, _ids(ev))
 
 
+def executor_task_time(spark, root):
+    """Per executor: task counts, task and GC time, GC share and bytes, from the task ends in the logs."""
+    return K.executor_task_time(build_tasks(spark, root))
+
+
 def skewed_stages_from_logs(spark, root, cluster=DEFAULT_CLUSTER, dt="2024-06-06", min_skew=5.0, k=50):
     """End to end from raw logs: skewed stages and their applications for one cluster's date folder."""
     logs = logs_in_date_dir(spark, root, cluster, dt)

@@ -52,3 +52,24 @@ def build_tasks(events: DataFrame, ids: DataFrame) -> DataFrame:
         metric("JVM GC Time").alias("gc_time"),
     )
     return attach_app_id(te, ids).select(*TASK_COLUMNS)
+
+
+def executor_task_time(tasks: DataFrame) -> DataFrame:
+    """Per executor of each log: tasks, failed and killed tasks, task and GC time, GC share, bytes moved.
+
+    Built from the task table; a host whose executors show a high GC share or
+    many failed tasks is a candidate for a bad node or undersized memory.
+    """
+    z = F.lit(0).cast("bigint")
+    agg = tasks.groupBy("log_path", "app_id", "executor_id", "host").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(F.col("status") == "FAILED").alias("failed_tasks"),
+        F.count_if(F.col("status") == "KILLED").alias("killed_tasks"),
+        F.coalesce(F.sum("duration_ms"), z).alias("task_time_ms"),
+        F.coalesce(F.sum("gc_time"), z).alias("gc_time_ms"),
+        F.coalesce(F.sum("input_bytes"), z).alias("input_bytes"),
+        F.coalesce(F.sum("shuffle_read_bytes"), z).alias("shuffle_read_bytes"),
+        F.coalesce(F.sum("shuffle_write_bytes"), z).alias("shuffle_write_bytes"),
+    )
+    share = F.when(F.col("task_time_ms") > 0, F.round(F.col("gc_time_ms") / F.col("task_time_ms").cast("double"), 4)).otherwise(0.0)
+    return agg.withColumn("gc_share", share)
