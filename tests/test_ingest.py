@@ -130,3 +130,26 @@ def test_keep_latest_and_repair(spark):
 @pytest.mark.parametrize("failed,total,expect", [(1, 10, False), (2, 10, True)])
 def test_failed_run_threshold(failed, total, expect):
     assert (failed > daily.MAX_FAILED_SHARE * total) is expect
+
+
+def test_task_table_and_diagnosis_writes(spark):
+    from tideline.operators.applications import app_ids
+    from tideline.operators.events import decode_events
+    from tideline.operators.tasks import build_tasks
+    from tideline.plans.quality import diagnose
+    from tideline.sources.lines import read_log_lines
+    from tideline.warehouse.catalog import write_diagnosis, write_tasks
+
+    wh = _wh(spark)
+    listing, lines = to_frames(spark, _logs())
+    ev = decode_events(read_log_lines(lines, listing))
+    write_tasks(wh, build_tasks(ev, app_ids(ev)))
+    got = {(r.cluster_name, r.dt): r["count"] for r in wh.table("spark_tasks").groupBy("cluster_name", "dt").count().collect()}
+    assert got == {("cluster1", "2024-06-07"): 6}
+    stages = spark.createDataFrame([("cluster1", "2024-06-07", "a", 1, 12.0), ("cluster2", "2024-06-06", "b", 2, 6.0)],
+                                   "cluster_name string, dt string, app_id string, stage_id int, skew_factor double")
+    apps = spark.createDataFrame([], "cluster_name string, dt string, app_id string, duration_ms bigint")
+    write_diagnosis(wh, diagnose(stages, apps))
+    write_diagnosis(wh, diagnose(stages.filter("cluster_name = 'cluster1'"), apps))
+    assert sorted((r.cluster_name, r.severity) for r in wh.table("spark_diagnosis").collect()) == [
+        ("cluster1", "CRITICAL"), ("cluster2", "WARNING")]

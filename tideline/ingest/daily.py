@@ -50,6 +50,7 @@ class IngestSettings:
     tz: str = "UTC"
     skip_inprogress: bool = True
     collect_tasks: bool = True
+    write_tasks: bool = False
     policy: ConfigPolicy = field(default_factory=ConfigPolicy)
     max_failed_share: float = MAX_FAILED_SHARE
 
@@ -178,6 +179,12 @@ def ingest_day(
 
     outcomes = log_outcomes(pending, log_lines, events).checkpoint(eager=True)
     merged_apps, counts = merge_into_scope(wh, facts, s.cluster, s.dt)
+    if s.write_tasks:
+        from tideline.operators.applications import app_ids
+        from tideline.operators.tasks import build_tasks
+        from tideline.warehouse.catalog import write_tasks
+
+        write_tasks(wh, build_tasks(events, app_ids(events)), s.cluster, s.dt)
 
     ledger_rows = record_file_status(outcomes, s.cluster, s.dt).checkpoint(eager=True)
     wh.append("spark_parser_status", ledger_rows)

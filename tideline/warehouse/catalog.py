@@ -116,6 +116,25 @@ class Warehouse:
         self.overwrite_scope(table, empty, dt, cluster)
 
 
+def write_diagnosis(wh: Warehouse, findings: DataFrame) -> None:
+    """Store diagnosis findings, replacing the (dt, cluster) partitions they cover."""
+    wh.overwrite_partitions("spark_diagnosis", findings.withColumn("create_time", F.current_timestamp()))
+
+
+def task_rows(tasks: DataFrame, cluster: str | None = None, dt: str | None = None) -> DataFrame:
+    """Task-table rows: scope from the arguments, else from each log's path."""
+    from tideline.functions import paths as P
+
+    return tasks.withColumn(
+        "cluster_name", F.lit(cluster) if cluster else P.cluster_of(F.col("log_path"))
+    ).withColumn("dt", F.lit(dt) if dt else P.date_dir_of(F.col("log_path"))).withColumn("create_time", F.current_timestamp())
+
+
+def write_tasks(wh: Warehouse, tasks: DataFrame, cluster: str | None = None, dt: str | None = None) -> None:
+    """Store the task table (output of ``build_tasks``), replacing the partitions it covers."""
+    wh.overwrite_partitions("spark_tasks", task_rows(tasks, cluster, dt).checkpoint(eager=True))
+
+
 def _has_data(spark: SparkSession, location: str) -> bool:
     """Whether a table folder exists already (a new warehouse has none)."""
     jvm = spark.sparkContext._jvm
