@@ -20,13 +20,17 @@ def path(*keys: str) -> str:
 
 
 def get(typ: str, *keys: str, col: str = EVENT_COL) -> Column:
-    """Field at ``keys`` cast to ``typ``; NULL when absent or not castable."""
-    return F.try_variant_get(F.col(col), path(*keys), typ)
+    """Field at ``keys`` cast to ``typ``; NULL when absent or not castable.
+
+    Built as one SQL expression: a single call from Python, where the
+    equivalent chain of column functions costs several.
+    """
+    return F.expr(f"try_variant_get({col}, \"{path(*keys)}\", '{typ}')")
 
 
 def raw(*keys: str, col: str = EVENT_COL) -> Column:
     """Field at ``keys`` as a VARIANT, without a cast."""
-    return F.try_variant_get(F.col(col), path(*keys), "variant")
+    return F.expr(f"try_variant_get({col}, \"{path(*keys)}\")")
 
 
 def kind(value: Column) -> Column:
