@@ -159,10 +159,25 @@ def _category_rank() -> Column:
 
 
 def cap_configs_per_app(entries: DataFrame, n: int = 200) -> DataFrame:
-    """The first ``n`` entries of each log in event order (seq, then spark/system/java, then position)."""
-    w = Window.partitionBy("log_path").orderBy("seq", _category_rank(), "pos")
-    ranked = entries.withColumn("slot", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("slot") <= n).select(
+    """The first ``n`` entries of each log in event order (seq, then spark/system/java, then position).
+
+    An entry's slot is the number of entries of earlier (event, category)
+    groups of its log plus its rank within its own group.  Ranks are windows
+    over one event's category list, and the offsets a running sum over the
+    per-group counts, so no window ever holds all entries of a log.
+    """
+    group = ["log_path", "seq", "config_category"]
+    ranked = entries.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy("pos")))
+    sizes = entries.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).withColumn("_cr", _category_rank())
+    offsets = sizes.withColumn(
+        "_off",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("log_path").orderBy("seq", "_cr").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select(*group, "_off")
+    slotted = ranked.join(offsets, group).withColumn("slot", (F.col("_off") + F.col("_r")).cast("int"))
+    return slotted.filter(F.col("slot") <= n).select(
         "log_path", "seq", "config_category", "pos", "slot", "config_key", "config_value"
     )
 
