@@ -55,3 +55,22 @@ def test_approx_distinct_within_error(spark, data_dir):
     for r in joined:
         assert r.row_count == r.rows
         assert abs(r.approx_apps - r.exact) <= max(1, 0.05 * r.exact)
+
+
+def test_quality_gate_and_fail_fast(spark):
+    import pytest
+
+    from tideline.plans.quality import QualityGateFailed, QualityRules, enforce_gate, quality_gate
+
+    apps = spark.createDataFrame(
+        [("cluster1", "2024-06-05", "a", "n", 10, 5), ("cluster1", "2024-06-05", "a", None, 1, 2)],
+        "cluster_name string, dt string, app_id string, app_name string, start_time bigint, end_time bigint")
+    ledger = spark.createDataFrame([("cluster1", "2024-06-05", "FAILED"), ("cluster1", "2024-06-05", "SUCCESS")],
+                                   "cluster_name string, dt string, status string")
+    gate = quality_gate(apps, ledger, "2024-06-05", "cluster1", QualityRules(min_records=1))
+    got = {r.rule_id: (r.observed, r.passed, r.gate_passed) for r in gate.collect()}
+    assert got == {"required_columns": (1.0, False, False), "time_order": (1.0, False, False), "unique_app_id": (1.0, False, False),
+                   "min_records": (2.0, True, False), "failure_rate": (50.0, False, False)}
+    assert enforce_gate(gate) is False
+    with pytest.raises(QualityGateFailed):
+        enforce_gate(gate, QualityRules(fail_fast=True))

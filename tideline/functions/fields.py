@@ -38,10 +38,6 @@ def kind(value: Column) -> Column:
     return F.when(value.isNotNull(), F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1))
 
 
-def text(value: Column) -> Column:
-    """A VARIANT as text: strings as they are, anything else as compact JSON."""
-    return value.cast("string")
-
 
 def nonempty(c: Column) -> Column:
     """NULL for NULL or an empty string."""
@@ -53,9 +49,6 @@ def first_nonempty_string(*keys: str) -> Column:
     return F.coalesce(*[nonempty(get("string", k)) for k in keys])
 
 
-def first_present(typ: str, *keys: str) -> Column:
-    return F.coalesce(*[get(typ, k) for k in keys])
-
 
 def is_blank(c: Column) -> Column:
     """True for NULL or text made only of white space (newlines included)."""

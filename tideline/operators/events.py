@@ -81,7 +81,3 @@ def of_type(events: DataFrame, *types: str) -> DataFrame:
     """Events of the given types; lines of other types are skipped before parsing."""
     return events.filter(type_hint(F.col("payload"), types)).filter(F.col("event_type").isin(*types))
 
-
-def event_frame(events: DataFrame) -> DataFrame:
-    """The public columns of decoded events (without the parsed value)."""
-    return events.select(*EVENT_COLUMNS)

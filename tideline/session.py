@@ -66,10 +66,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tideline-{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", "").replace("file:", ""))

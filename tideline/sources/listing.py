@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import paths as P
-from tideline.functions.time import epoch_ms, local_date, wall_clock
+from tideline.functions.time import epoch_ms, local_date
 
 LOG_COLUMNS = ["log_path", "length", "modification_time", "file_count", "is_rolling"]
 
@@ -158,5 +158,4 @@ __all__ = [
     "pending_logs",
     "logs_by_name_pattern",
     "logs_by_name_date",
-    "wall_clock",
 ]

@@ -167,7 +167,3 @@ def create_warehouse(spark: SparkSession, db: str, root: str, tables: dict[str,
         spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql.format(db=db)}")
     return wh
 
-
-def load_table_into(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    """Append existing rows (any column order) to a warehouse table."""
-    wh.append(table, rows)
