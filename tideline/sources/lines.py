@@ -11,8 +11,9 @@ Scale notes
   square and its cube) are partial aggregates, so they cost one small row per
   file and task.  A file whose statistics equal those of ``1..N`` is clean: its
   position is its line number and its text is never shuffled.
-* Only the other files (a file loaded twice, or one with missing numbers) go
-  through one window per file that drops exact repeats and renumbers.
+* A file loaded twice drops its repeats by ``(file, line)``, which spreads it
+  over tasks; only a file with missing numbers goes through one window per
+  file that renumbers it.
 * The per-log numbering is ``offset(file) + position``; offsets come from the
   per-file statistics, so no task ever holds a whole log and one huge log is
   spread over as many tasks as its splits.
@@ -54,15 +55,16 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
         & (F.col("_s2") == big_n * (big_n + 1) * (big_n * 2 + 1) / 6)
         & (F.col("_s3") == (big_n * (big_n + 1) / 2) * (big_n * (big_n + 1) / 2))
     )
-    return stats.select("file_path", clean.alias("_clean"), "_rows")
+    return stats.select("file_path", clean.alias("_clean"), "_rows", "_min", "_max")
 
 
 def _distinct_counts(lines: DataFrame, stats: DataFrame) -> DataFrame:
-    """Distinct line numbers per file: the row count for clean files, counted for the others."""
+    """Distinct line numbers per file, and whether they run 1..D without gaps once repeats are dropped."""
     dirty = lines.join(stats.filter(~F.col("_clean")).select("file_path"), "file_path", "left_semi")
     counted = dirty.groupBy("file_path").agg(F.count_distinct("line_no").alias("_distinct"))
+    d = F.when(F.col("_clean"), F.col("_rows")).otherwise(F.col("_distinct"))
     return stats.join(counted, "file_path", "left").select(
-        "file_path", "_clean", F.when(F.col("_clean"), F.col("_rows")).otherwise(F.col("_distinct")).alias("_distinct")
+        "file_path", "_clean", d.alias("_distinct"), ((F.col("_min") == 1) & (F.col("_max") == d)).alias("_gapless")
     )
 
 
@@ -100,22 +102,29 @@ def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_parti
                 F.lit(0),
             ).cast("bigint"),
         )
-        .select("file_path", "log_path", "part_index", "_offset", "_clean")
+        .select("file_path", "log_path", "part_index", "_offset", "_clean", "_gapless")
         .checkpoint(eager=True)
     )
     small = files.count() <= MAX_BROADCAST_FILES
     tagged = src.join(F.broadcast(files) if small else files, "file_path")
     clean = tagged.filter(F.col("_clean")).withColumn("_pos", F.col("line_no"))
+    # Repeats in a file whose numbers run 1..D: drop them by (file, line), which spreads the file evenly.
+    repeated = (
+        tagged.filter(~F.col("_clean") & F.col("_gapless"))
+        .dropDuplicates(["file_path", "line_no"])
+        .withColumn("_pos", F.col("line_no"))
+    )
     w = Window.partitionBy("file_path").orderBy("line_no")
-    dirty = (
-        tagged.filter(~F.col("_clean"))
+    gappy = (
+        tagged.filter(~F.col("_clean") & ~F.col("_gapless"))
         .withColumn("_prev", F.lag("line_no").over(w))
         .withColumn("_pos", F.dense_rank().over(w).cast("bigint"))
         .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
         .drop("_prev")
     )
     return (
-        clean.unionByName(dirty)
+        clean.unionByName(repeated)
+        .unionByName(gappy)
         .withColumn("log_seq", F.col("_offset") + F.col("_pos"))
         .select(*LINE_COLUMNS)
     )
