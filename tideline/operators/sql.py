@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +45,17 @@ def event_time() -> Column:
     return F.coalesce(*[get("bigint", k) for k in TIME_KEYS])
 
 
+_MARKER_REGEX = "|".join(re.escape(m) for m in CALL_SITE_MARKERS)
+_WORD_REGEX = "^(?:" + "|".join(STATEMENT_WORDS) + ")"
+
+
 def looks_like_sql(text: Column) -> Column:
-    """The statement test for descriptions: no call-site marker, starts with a statement word."""
+    """The statement test for descriptions: no call-site marker, starts with a statement word.
+
+    Both tests are single regular expressions built from the lists above.
+    """
     norm = F.upper(F.regexp_replace(text, r"^\s+|\s+$", ""))
-    rejected = F.lit(False)
-    for m in CALL_SITE_MARKERS:
-        rejected = rejected | norm.contains(m)
-    accepted = F.lit(False)
-    for w in STATEMENT_WORDS:
-        accepted = accepted | norm.startswith(w)
-    return F.coalesce(~rejected & accepted, F.lit(False))
+    return F.coalesce(~norm.rlike(_MARKER_REGEX) & norm.rlike(_WORD_REGEX), F.lit(False))
 
 
 def error_text() -> Column:
