@@ -392,6 +392,19 @@ SELECT log_path, SUM(length)::BIGINT AS length, MAX(modification_time) AS modifi
 FROM g GROUP BY log_path HAVING NOT BOOL_OR(inprog)
 """
 
+LOGS_BY_MTIME_SQL = """
+WITH f AS (
+  SELECT file_path, length, modification_time,
+         CASE WHEN starts_with(regexp_extract(regexp_extract(file_path, '^(.*)/[^/]*$', 1), '[^/]*$'), 'eventlog_v2_')
+              THEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) ELSE file_path END AS log_path,
+         CAST(timezone('UTC', modification_time) AS DATE) = DATE '2024-06-07' AS on_day,
+         ends_with(file_path, '.inprogress') AS inprog
+  FROM log_files WHERE starts_with(file_path, 'hdfs://ns-c1/spark-history/'))
+SELECT log_path, SUM(length)::BIGINT AS length, MAX(modification_time) AS modification_time,
+       COUNT(*)::INTEGER AS file_count, BOOL_OR(log_path <> file_path) AS is_rolling
+FROM f GROUP BY log_path HAVING BOOL_OR(on_day) AND NOT BOOL_OR(inprog)
+"""
+
 PENDING_LOGS_SQL = f"""
 SELECT * FROM ({LOGS_IN_DATE_DIR_SQL}) c
 WHERE c.log_path NOT IN (
@@ -483,6 +496,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cluster_day_health": CLUSTER_DAY_HEALTH_SQL,
     "app_full_profile": APP_FULL_PROFILE_SQL,
     "logs_in_date_dir": LOGS_IN_DATE_DIR_SQL,
+    "logs_by_mtime": LOGS_BY_MTIME_SQL,
     "pending_logs": PENDING_LOGS_SQL,
     "profile_logs": PROFILE_LOGS_SQL,
     "logs_by_name_pattern": LOGS_BY_NAME_PATTERN_SQL,
