@@ -153,3 +153,40 @@ def test_task_table_and_diagnosis_writes(spark):
     write_diagnosis(wh, diagnose(stages.filter("cluster_name = 'cluster1'"), apps))
     assert sorted((r.cluster_name, r.severity) for r in wh.table("spark_diagnosis").collect()) == [
         ("cluster1", "CRITICAL"), ("cluster2", "WARNING")]
+
+
+def test_ingest_reads_log_files_and_rejects_bad_ones_alone(spark, tmp_dir):
+    import gzip
+    import os
+
+    import zstandard
+
+    from tideline.sources.listing import list_files
+
+    day = os.path.join(tmp_dir, "spark-history", "2024-06-07")
+    os.makedirs(day)
+
+    def put(name, data):
+        with open(os.path.join(day, name), "wb") as f:
+            f.write(data)
+
+    def text(app):
+        return ("\n".join(app_log(app, 1_717_718_400_000, 1_717_718_500_000, jobs=[(0, True)])) + "\n").encode()
+
+    put("application_1_0001", text("application_1_0001"))
+    put("application_1_0002.gz", gzip.compress(text("application_1_0002")))
+    put("application_1_0003.zstd", zstandard.ZstdCompressor().compress(text("application_1_0003")))
+    # A gzip stream cut short and an lz4-named file, both made up for this test.
+    put("application_1_0004.gz", gzip.compress(text("application_1_0004"))[:200])
+    put("application_1_0005.lz4", b"\x04\x22\x4d\x18 made-up bytes")
+    listing = list_files(spark, os.path.join(tmp_dir, "spark-history"))
+    root = listing.first().file_path.split("/spark-history/")[0] + "/spark-history"
+    wh = _wh(spark)
+    res = daily.ingest_day(spark, wh, listing, daily.IngestSettings("cluster1", "2024-06-07", root=root))
+    ledger = {r.file_path.rsplit("/", 1)[-1]: (r.status, r.error_msg) for r in res.ledger_rows.collect()}
+    assert {k: v[0] for k, v in ledger.items()} == {
+        "application_1_0001": "SUCCESS", "application_1_0002.gz": "SUCCESS", "application_1_0003.zstd": "SUCCESS",
+        "application_1_0004.gz": "FAILED", "application_1_0005.lz4": "FAILED"}
+    assert "unsupported codec: lz4" in ledger["application_1_0005.lz4"][1]
+    apps = sorted(r.app_id for r in wh.scope("spark_applications", "2024-06-07", "cluster1").collect())
+    assert apps == ["application_1_0001", "application_1_0002", "application_1_0003"]

@@ -19,7 +19,8 @@ from tideline.operators.configs import ConfigPolicy
 from tideline.operators.events import decode_events
 from tideline.operators.facts import build_facts
 from tideline.session import ensure_checkpoint_dir
-from tideline.sources.lines import read_log_lines, read_text_logs
+from tideline.sources.codecs import read_checked_logs
+from tideline.sources.lines import read_log_lines
 from tideline.sources.listing import logs_by_mtime, logs_in_date_dir, pending_logs
 from tideline.warehouse.catalog import Warehouse
 from tideline.warehouse.schemas import FACT_BY_BUILDER, FACT_TABLES, columns
@@ -82,22 +83,37 @@ def files_of_logs(listing: DataFrame, logs: DataFrame) -> DataFrame:
     return own.unionByName(rolled)
 
 
-def log_lines_for(spark: SparkSession, files: DataFrame, lines: DataFrame | None) -> DataFrame:
-    """Lines of the selected files: from a lines table when given, else read from storage."""
+def log_lines_for(spark: SparkSession, files: DataFrame, lines: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Lines of the selected files, and the files rejected while reading them (or None).
+
+    From a lines table when given; else the files are read from storage, with
+    compressed files checked one by one first.  The path list of one scope's
+    pending files goes through the driver, as the file reader takes paths.
+    """
     if lines is not None:
-        return read_log_lines(lines.join(files.select("file_path"), "file_path", "left_semi"))
+        return read_log_lines(lines.join(files.select("file_path"), "file_path", "left_semi")), None
     paths = [r["file_path"] for r in files.filter(F.col("length") > 0).select("file_path").collect()]
-    return read_log_lines(read_text_logs(spark, paths))
+    text, rejected = read_checked_logs(spark, paths)
+    return read_log_lines(text), rejected
 
 
-def log_outcomes(pending: DataFrame, log_lines: DataFrame, events: DataFrame) -> DataFrame:
-    """SUCCESS for a log with at least one valid event, else FAILED with the reason."""
+def log_outcomes(pending: DataFrame, log_lines: DataFrame, events: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """SUCCESS for a log with at least one valid event and no rejected file, else FAILED with the reason."""
     line_counts = log_lines.groupBy("log_path").agg(F.count(F.lit(1)).alias("_lines"))
     event_counts = events.groupBy("log_path").agg(F.count(F.lit(1)).alias("_events"))
     out = pending.select("log_path").join(line_counts, "log_path", "left").join(event_counts, "log_path", "left")
-    ok = F.coalesce(F.col("_events"), F.lit(0)) > 0
-    reason = F.when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "no readable lines (empty, unreadable or unsupported codec)").otherwise(
-        "no valid listener event in the log"
+    if rejected is not None:
+        bad = rejected.groupBy(P.log_path(F.col("file_path")).alias("log_path")).agg(
+            F.first(F.concat(P.file_name(F.col("file_path")), F.lit(": "), F.coalesce("reason", F.lit("unreadable")))).alias("_rejected")
+        )
+        out = out.join(bad, "log_path", "left")
+    else:
+        out = out.withColumn("_rejected", F.lit(None).cast("string"))
+    ok = (F.coalesce(F.col("_events"), F.lit(0)) > 0) & F.col("_rejected").isNull()
+    reason = (
+        F.when(F.col("_rejected").isNotNull(), F.concat(F.lit("rejected while reading: "), F.col("_rejected")))
+        .when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "no readable lines (empty, unreadable or unsupported codec)")
+        .otherwise("no valid listener event in the log")
     )
     return out.select(
         "log_path",
@@ -169,7 +185,7 @@ def ingest_day(
     cands = candidates if candidates is not None else candidate_logs(listing, s)
     pending = pending_logs(cands, wh.table("spark_parser_status"), s.cluster, s.dt).checkpoint(eager=True)
     files = files_of_logs(listing, pending)
-    log_lines = log_lines_for(spark, files, lines)
+    log_lines, rejected = log_lines_for(spark, files, lines)
     # Parse once; keep raw text only where a builder reads it (environment updates).
     events = decode_events(log_lines)
     events = events.withColumn(
@@ -177,7 +193,7 @@ def ingest_day(
     ).checkpoint(eager=True)
     facts = build_facts(events, s.policy, s.collect_tasks)
 
-    outcomes = log_outcomes(pending, log_lines, events).checkpoint(eager=True)
+    outcomes = log_outcomes(pending, log_lines, events, rejected).checkpoint(eager=True)
     merged_apps, counts = merge_into_scope(wh, facts, s.cluster, s.dt)
     if s.write_tasks:
         from tideline.operators.applications import app_ids
