@@ -112,8 +112,14 @@ class Warehouse:
 
     def clear_scope(self, table: str, dt: str, cluster: str) -> None:
         """Empty partition (dt, cluster) of ``table``; other clusters of the date stay."""
-        empty = self.spark.createDataFrame([], self.spark.table(self.name(table)).schema)
-        self.overwrite_scope(table, empty, dt, cluster)
+        view = f"_empty_{table}"
+        self.spark.createDataFrame([], self.spark.table(self.name(table)).schema).createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in data_columns(table))
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (dt = '{dt}', cluster_name = '{cluster}') "
+            f"SELECT {cols} FROM {view}"
+        )
+        self.spark.catalog.dropTempView(view)
 
 
 def write_diagnosis(wh: Warehouse, findings: DataFrame) -> None:
