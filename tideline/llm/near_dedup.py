@@ -3,11 +3,12 @@
 1. A document's words, lower-cased in A-Z, become a set of hashed word shingles.
    Documents with one and the same set form a class, and only its smallest id goes on, so
    a text copied a million times costs one row per task.
-2. 200 universal hash functions give 200 minima, cut into 40 bands of 5.  Two sets of
-   similarity 0.8 share no band with a probability of 1.3e-7.
-3. In every band bucket all members are compared with the smallest one.  Only where the
-   members of a bucket then still belong to different components are the pairs across
-   components compared too.  A group of n copies so costs about n comparisons, not n squared.
+2. 576 universal hash functions give 576 minima, cut into 72 bands of 8.  Two sets of
+   similarity 0.8 share no band with a probability of 2e-6, two of similarity 0.4 share one with 0.05.
+3. In every band bucket all members are compared with one of them, a different one in each band.
+   Only where the members of a bucket then still belong to different components are the pairs
+   across components compared too, by their sketches, in blocks of bounded size.  A group of n
+   copies so costs about n comparisons per band, not n squared.
 4. A pair is first judged by its sketches (one byte of each minimum), then confirmed by the
    exact overlap of the full sets.
 """
@@ -23,11 +24,12 @@ from tideline.llm.arrays import LOWER, Texts, find_words, mix, slices, word_hash
 from tideline.llm.components import connected_components
 from tideline.llm.storage import materialise
 
-BANDS, ROWS = 40, 5
+BANDS, ROWS = 72, 8
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
-SKETCH_MARGIN = 0.17  # over five standard deviations of the similarity estimated from 200 minima
+SKETCH_MARGIN = 0.06  # 3.6 standard deviations of the similarity estimated from 576 minima
+BLOCK = 4096  # bucket members compared at once; larger buckets are compared block by block
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -52,8 +54,10 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
 def minima(shingles: np.ndarray) -> np.ndarray:
     low = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for k in range(0, len(short), 2048):
-        np.minimum(low, (short[k : k + 2048] * _FACTOR + _SHIFT).min(axis=1), out=low)
+    for k in range(0, len(short), 128):  # so that a block stays in the processor's cache
+        block = short[k : k + 128] * _FACTOR
+        block += _SHIFT
+        np.minimum(low, block.min(axis=1), out=low)
     return low
 
 
@@ -98,21 +102,61 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that the sketches leave possible and the full sets confirm."""
+def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches agree in at least ``least`` places."""
     mine = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("mine"))
     other = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("theirs"))
-    n = BANDS * ROWS
-    least = int(n * (percent / 100 - SKETCH_MARGIN))
 
-    def likely(batches):
+    def run(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in ("mine", "theirs"))
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("mine", "theirs"))
             yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
 
-    left = pairs.join(mine, "a").join(other, "b").select("a", "b", "mine", "theirs").mapInArrow(likely, "a bigint, b bigint")
-    left = materialise(left, "likely-pairs")
-    with_text = left.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+    return pairs.join(mine, "a").join(other, "b").select("a", "b", "mine", "theirs").mapInArrow(run, "a bigint, b bigint")
+
+
+def _across(members: DataFrame, least: int) -> DataFrame:
+    """Likely pairs between different parts of each bucket, from ``members(band, place, n, doc_id, part, sketch)``.
+
+    A pair is reported only in the first band that its two members share.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "place", "doc_id", "part", "sketch")
+
+    def compare(rows: list[tuple]):
+        low, high, place = rows[0][1], rows[0][2], rows[0][4]
+        own, ids, part = (np.array([r[k] for r in rows]) for k in (3, 5, 6))
+        sketch = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
+        for i in np.flatnonzero(own == low):
+            j = np.flatnonzero((own == high) & (part != part[i]) & (ids > ids[i] if low == high else True))
+            same = sketch[j] == sketch[i]
+            near = same.sum(axis=1) >= least
+            j, same = j[near], same[near]
+            j = j[same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == place]
+            if len(j):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["a", "b"])
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and held[0][:3] != row[:3]:
+                    yield from compare(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield from compare(held)
+
+    return dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(run, "a bigint, b bigint")
+
+
+def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that the full sets confirm."""
+    likely = materialise(likely, "likely-pairs")
+    if likely.isEmpty():
+        return likely
+    with_text = likely.join(texts.select(F.col("doc_id").alias("a"), "text"), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
     return materialise(with_text.select("a", "b", "text", "other").mapInArrow(_confirm(size, percent), "a bigint, b bigint"), "links")
 
 
@@ -132,24 +176,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = materialise(known.select("doc_id", "same1", "same2", "n_shingles").join(classes, ["same1", "same2", "n_shingles"]).select("doc_id", "first_id").distinct(), "classes")
     first = known.join(members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "same1", "same2"])
 
-    buckets = first.select("doc_id", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("band", "hub")
-    shared = materialise(buckets.join(hubs, "band"), "buckets")
+    buckets = first.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    hubs = buckets.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub")
+    shared = materialise(buckets.join(hubs, "band").where("doc_id <> hub"), "buckets")
     sketches = first.select("doc_id", "sketch")
-    tried = shared.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _links(tried, sketches, docs, shingle_words, percent)
-    groups = connected_components(links)
-
-    placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "hub", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
-    open_ = materialise(placed.where("doc_id > hub").join(mixed, "band"), "open-buckets")
-    a, b = open_.select("band", F.col("doc_id").alias("a"), F.col("part").alias("p")), open_.select("band", F.col("doc_id").alias("b"), F.col("part").alias("q"))
-    rest = a.join(b, "band").where("a < b AND p <> q").select("a", "b").distinct()
-    more = _links(rest, sketches, docs, shingle_words, percent)
-
+    tried = shared.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
+    least = int(BANDS * ROWS * (percent / 100 - SKETCH_MARGIN))
+    links = _links(_likely(tried, sketches, least), docs, shingle_words, percent)
     home = members.groupBy("doc_id").agg(F.min("first_id").alias("home"))
-    shared_ids = members.join(home, "doc_id").where("first_id <> home").select(F.col("first_id").alias("a"), F.col("home").alias("b"))
-    groups = connected_components(links.unionByName(more).unionByName(shared_ids)).withColumnRenamed("id", "home")
-    found = home.join(groups, "home", "left").select("doc_id", F.coalesce("component_id", "home").alias("component_id"))
+    one_id = members.join(home, "doc_id").where("first_id <> home").select(F.col("first_id").alias("a"), F.col("home").alias("b"))
+    groups = materialise(connected_components(links.unionByName(one_id)), "groups")
+
+    placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "place", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high").select("band", "n")
+    more = _links(_across(placed.join(mixed, "band").join(sketches, "doc_id"), least), docs, shingle_words, percent)
+    part_of = lambda c: groups.select(F.col("id").alias(c), F.col("component_id").alias(f"part_{c}"))
+    between = more.join(part_of("a"), "a", "left").join(part_of("b"), "b", "left").select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b"))
+    merged = connected_components(between).select(F.col("id").alias("part"), F.col("component_id").alias("final"))
+
+    placed = home.join(groups.withColumnRenamed("id", "home"), "home", "left").select("doc_id", F.coalesce("component_id", "home").alias("part"))
+    found = placed.join(merged, "part", "left").select("doc_id", F.coalesce("final", "part").alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
