@@ -136,11 +136,10 @@ def spread(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(begins - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)]
 
 
-class Encoder:
-    """Encodes texts, remembering every stretch and word it has met."""
+class Table:
+    """The tokens of every stretch of text met so far, found by the stretch's hash."""
 
-    def __init__(self, words: Vocabulary):
-        self.vocabulary = words
+    def __init__(self):
         self.forget()
 
     def forget(self) -> None:
@@ -148,42 +147,52 @@ class Encoder:
         self.place = np.empty(0, np.int64)
         self.ids, self.begins, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def learn(self, stretches: list[bytes], hashes: np.ndarray) -> None:
-        """Encode new stretches and add them to the table."""
+    def tokens(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches end to end, and how many each has."""
+        raise NotImplementedError
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given stretches end to end, and how many each has; new stretches are learned first."""
+        distinct, first, number = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > KNOWN_MOST:
+            self.forget()
+        at = np.searchsorted(self.hashes, distinct)
+        known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == distinct if len(self.hashes) else np.zeros(len(distinct), bool)
+        if not known.all():
+            new, view = first[~known], data.data
+            ids, counts = self.tokens([bytes(view[i:j]) for i, j in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            self.place = np.append(self.place, len(self.lengths) + np.arange(len(counts)))
+            self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts) - counts)
+            self.lengths, self.ids = np.append(self.lengths, counts), np.append(self.ids, ids.astype(np.uint32))
+            self.hashes = np.append(self.hashes, distinct[~known])
+            order = np.argsort(self.hashes)
+            self.hashes, self.place = self.hashes[order], self.place[order]
+        row = self.place[np.searchsorted(self.hashes, distinct)][number] if len(distinct) else np.empty(0, np.int64)
+        return spread(self.ids, self.begins[row], self.lengths[row]), self.lengths[row]
+
+
+class Encoder(Table):
+    """Encodes texts by replaying the merges of a vocabulary over all new words at once."""
+
+    def __init__(self, words: Vocabulary):
+        super().__init__()
+        self.vocabulary = words
+
+    def tokens(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         number: dict[str, int] = {}
         split = [[number.setdefault(w, len(number)) for w in SPLIT.findall(s.decode("utf-8", "replace"))] for s in stretches]
         ids, counts = self.vocabulary.replay([w.encode() for w in number])
-        begins = np.cumsum(counts) - counts
         flat = np.array([w for words in split for w in words], np.int64)
         own = np.append(0, np.cumsum(counts[flat]))[np.append(0, np.cumsum([len(words) for words in split]))]
-        self.place = np.append(self.place, len(self.lengths) + np.arange(len(split)))
-        self.begins = np.append(self.begins, len(self.ids) + own[:-1])
-        self.lengths = np.append(self.lengths, np.diff(own))
-        self.ids = np.append(self.ids, spread(ids, begins[flat], counts[flat]).astype(np.uint32))
-        self.hashes = np.append(self.hashes, hashes)
-        order = np.argsort(self.hashes)
-        self.hashes, self.place = self.hashes[order], self.place[order]
+        return spread(ids, (np.cumsum(counts) - counts)[flat], counts[flat]), np.diff(own)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the ``n + 1`` offsets of the texts in them."""
-        data = texts.data
-        cut = cuts(data)
+        cut = cuts(texts.data)
         cut[texts.offsets] = True
         bounds = np.flatnonzero(cut)
-        starts, ends = bounds[:-1], bounds[1:]
-        hashes = hash_spans(data, starts, ends)
-        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) > KNOWN_MOST:
-            self.forget()
-        at = np.searchsorted(self.hashes, distinct)
-        known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == distinct if len(self.hashes) else np.zeros(len(distinct), bool)
-        if not known.all():
-            new = first[~known]
-            view = data.data
-            self.learn([bytes(view[i:j]) for i, j in zip(starts[new].tolist(), ends[new].tolist(), strict=True)], distinct[~known])
-        row = self.place[np.searchsorted(self.hashes, distinct)][number] if len(distinct) else np.empty(0, np.int64)
-        offsets = np.append(0, np.cumsum(self.lengths[row]))[np.searchsorted(starts, texts.offsets)]
-        return spread(self.ids, self.begins[row], self.lengths[row]), offsets
+        ids, counts = self.look_up(texts.data, bounds[:-1], bounds[1:])
+        return ids, np.append(0, np.cumsum(counts))[np.searchsorted(bounds[:-1], texts.offsets)]
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

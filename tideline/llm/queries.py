@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.bpe import decode_ids, encode_texts
+from tideline.llm.licences import find_licences
+from tideline.llm.mixing import mix_sources
 from tideline.llm.near_dedup import near_duplicates
+from tideline.llm.personal_data import KINDS as PERSONAL
+from tideline.llm.personal_data import find_personal_data
+from tideline.llm.quality import judge_quality
+from tideline.llm.secrets import KINDS as SECRET
+from tideline.llm.secrets import find_secrets
+from tideline.llm.spans import describe
 from tideline.llm.substring_dedup import remove_repeated_words
 from tideline.llm.suffix_dedup import remove_repeated_bytes
+from tideline.llm.top_k import top_products
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +52,45 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes removed from each document because 100 bytes in a row have occurred before, and a digest of the rest."""
     kept = remove_repeated_bytes(table(spark, root, "documents"), size=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states, and the known licence sentences found in it."""
+    found = find_licences(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("sentences").cast("bigint").alias("n_sentences"), F.array_join("sentences", ",").alias("sentences"), F.array_join("licences", ",").alias("licences"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight 5, 2, 1 takes, with its source's size and target."""
+    mixed = mix_sources(table(spark, root, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Counts of repetition and symbols, how well a public vocabulary fits, and whether the document is kept."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    judged = judge_quality(table(spark, root, "documents").select("doc_id", "text", "lang"), model_file)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy")
+
+
+def _counts(spans: str, kinds: tuple[str, ...]) -> list:
+    return [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed personal data of each document by kind, with a digest, and all spans that were judged personal."""
+    found = find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_counts("base", PERSONAL), F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials of each document by kind, with a digest, and all spans, linked weak candidates included."""
+    found = find_secrets(table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"] != "linked")
+    return found.select("doc_id", *_counts("secrets", SECRET[:3]), F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, the five other vectors with the largest inner product."""
+    found = top_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
