@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.bpe import decode_ids, encode_texts
@@ -73,21 +73,21 @@ def document_quality(spark: SparkSession, root: str, model_file: str | None = No
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy")
 
 
-def _counts(spans: str, kinds: tuple[str, ...]) -> list:
-    return [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed personal data of each document by kind, with a digest, and all spans that were judged personal."""
     found = find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
-    return found.select("doc_id", *_counts("base", PERSONAL), F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *(_count("base", k) for k in PERSONAL), F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Credentials of each document by kind, with a digest, and all spans, linked weak candidates included."""
     found = find_secrets(table(spark, root, "documents").select("doc_id", "text")).drop("text")
     base = F.filter("secrets", lambda s: s["kind"] != "linked")
-    return found.select("doc_id", *_counts("secrets", SECRET[:3]), F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *(_count("secrets", k) for k in SECRET[:3]), F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
