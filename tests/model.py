@@ -47,20 +47,11 @@ def log_lines(rows, listed=None):
 
 def _loads(line):
     try:
-        return json.loads(line, object_pairs_hook=_no_dupes)
+        return json.loads(line)
     except Exception:
         return None
 
 
-def _no_dupes(pairs):
-    d = {}
-    for k, v in pairs:
-        if k in d:
-            raise ValueError("duplicate key")
-        d[k] = v
-    return d
-
-
 def decode(lines_by_log):
     """{log_path: [(seq, type, obj, line)]} for handled events."""
     out = {}

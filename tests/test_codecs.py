@@ -23,7 +23,7 @@ def test_check_and_read(spark, tmp_dir):
     good_gz = _write(tmp_dir, "app_1.gz", gzip.compress(text))
     good_zstd = _write(tmp_dir, "app_2.zstd", zstandard.ZstdCompressor().compress(text))
     plain = _write(tmp_dir, "app_3", text)
-    # A stream cut short on purpose, and bytes under a codec the reader does not support.
+    # A stream cut short on purpose, and bytes that are no lz4 blocks.
     cut = _write(tmp_dir, "app_4.gz", gzip.compress(text)[:300])
     lz4 = _write(tmp_dir, "app_5.lz4", b"\x04\x22\x4d\x18 not really lz4")
     checks = {r.file_path.rsplit("/", 1)[-1]: (r.ok, r.codec) for r in check_log_files(spark, [good_gz, good_zstd, plain, cut, lz4]).collect()}
@@ -50,3 +50,16 @@ def test_plain_file_split_into_many_blocks_keeps_order(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(r.line_no for r in rows) == list(range(1, 20001))
     assert all(r.line.startswith(f"line {r.line_no - 1:06d}") for r in rows)
+
+
+def test_hadoop_block_codecs(spark, tmp_dir):
+    lines = [f'{{"Event":"SparkListenerLogStart","n":{i}}}' for i in range(500)]
+    for codec in ("lz4", "snappy"):
+        folder = os.path.join(tmp_dir, codec)
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.option("compression", codec).text(folder)
+        written = next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(f".{codec}"))
+        with open(written, "rb") as f:
+            cut = _write(tmp_dir, f"cut.{codec}", f.read()[:-20])
+        text, rejected = read_checked_logs(spark, [written, cut])
+        assert [r.line for r in text.orderBy("line_no").collect()] == lines
+        assert [r.file_path.rsplit("/", 1)[-1] for r in rejected.collect()] == [f"cut.{codec}"]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.eventlog import app_log, to_frames
+from tideline import jobs
 from tideline.ingest import daily
+from tideline.plans.quality import QualityGateFailed, QualityRules
+from tideline.sources.listing import list_files
 from tideline.session import scratch_path
 from tideline.warehouse.catalog import create_warehouse
 from tideline.warehouse.maintenance import keep_latest, repair_duplicates
@@ -187,6 +192,58 @@ def test_ingest_reads_log_files_and_rejects_bad_ones_alone(spark, tmp_dir):
     assert {k: v[0] for k, v in ledger.items()} == {
         "application_1_0001": "SUCCESS", "application_1_0002.gz": "SUCCESS", "application_1_0003.zstd": "SUCCESS",
         "application_1_0004.gz": "FAILED", "application_1_0005.lz4": "FAILED"}
-    assert "unsupported codec: lz4" in ledger["application_1_0005.lz4"][1]
+    assert "truncated lz4 block" in ledger["application_1_0005.lz4"][1]
     apps = sorted(r.app_id for r in wh.scope("spark_applications", "2024-06-07", "cluster1").collect())
     assert apps == ["application_1_0001", "application_1_0002", "application_1_0003"]
+
+
+def test_task_rows_of_earlier_runs_stay(spark):
+    wh = _wh(spark)
+    first, second = f"{ROOT1}/application_1_0001", f"{ROOT1}/application_1_0002"
+    settings = daily.IngestSettings("cluster1", "2024-06-07", write_tasks=True)
+    logs = {first: app_log("application_1_0001", 1_717_718_400_000, 1_717_718_500_000, jobs=[(0, True)])}
+    daily.ingest_day(spark, wh, *_listing_first(spark, logs, settings))
+    logs[second] = app_log("application_1_0002", 1_717_718_400_000, 1_717_718_500_000, jobs=[(0, True)])
+    daily.ingest_day(spark, wh, *_listing_first(spark, logs, settings))
+    assert {r.app_id: r["count"] for r in wh.table("spark_tasks").groupBy("app_id").count().collect()} == {"application_1_0001": 3, "application_1_0002": 3}
+
+
+def _listing_first(spark, logs, settings):
+    listing, lines = to_frames(spark, logs)
+    return listing, settings, lines
+
+
+def test_folder_of_any_name_is_one_log_and_gate_can_stop(spark):
+    wh = _wh(spark)
+    log = app_log("application_1_0009", 1_717_718_400_000, 1_717_718_500_000, jobs=[(0, True)])
+    logs = {f"{ROOT1}/my_app/events_1_x": log[:5], f"{ROOT1}/my_app/events_2_x": log[5:]}
+    listing, settings, lines = _listing_first(spark, logs, daily.IngestSettings("cluster1", "2024-06-07"))
+    done = daily.ingest_day(spark, wh, listing, settings, lines)
+    assert [(r.file_path, r.status) for r in done.ledger_rows.collect()] == [(f"{ROOT1}/my_app", "SUCCESS")]
+    assert [(r.app_id, r.status) for r in wh.table("spark_applications").collect()] == [("application_1_0009", "FINISHED")]
+    strict = daily.IngestSettings("cluster1", "2024-06-07", gate=QualityRules(min_records=5, fail_fast=True))
+    with pytest.raises(QualityGateFailed):
+        daily.ingest_day(spark, wh, listing, strict, lines)
+
+
+def test_log_with_a_damaged_part_writes_nothing(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "history")
+    folder = os.path.join(root, "2024-06-07", "eventlog_v2_application_1_0004")
+    os.makedirs(folder)
+    log = app_log("application_1_0004", 1_717_718_400_000, 1_717_718_500_000, jobs=[(0, False)])
+    with open(os.path.join(folder, "events_1_application_1_0004"), "w") as f:
+        f.write("\n".join(log[:6]))
+    with open(os.path.join(folder, "events_2_application_1_0004.gz"), "wb") as f:  # cut short on purpose
+        f.write(gzip.compress("\n".join(log[6:]).encode())[:60])
+    wh = _wh(spark)
+    settings = daily.IngestSettings("cluster1", "2024-06-07", root=f"file:{root}")
+    done = daily.ingest_day(spark, wh, list_files(spark, root), settings)
+    assert [r.status for r in done.ledger_rows.collect()] == ["FAILED"]
+    assert wh.table("spark_applications").count() == wh.table("spark_jobs").count() == 0
+
+
+def test_reports_read_the_ingested_warehouse(spark):
+    wh = _wh(spark)
+    listing, lines = to_frames(spark, _logs())
+    daily.ingest_day(spark, wh, listing, daily.IngestSettings("cluster1", "2024-06-07"), lines)
+    assert jobs.daily_app_stats(spark, f"file:{wh.root}" if wh.root.startswith("/") else wh.root).count() > 0

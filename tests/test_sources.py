@@ -6,7 +6,7 @@ import datetime as dt
 
 from tideline.operators.events import decode_events
 from tideline.sources import listing as L
-from tideline.sources.lines import read_log_lines
+from tideline.sources.lines import read_log_lines, runs_from_one
 
 ROOT = "hdfs://ns-c1/spark-history"
 LISTING_SCHEMA = "file_path string, length bigint, modification_time timestamp"
@@ -119,3 +119,21 @@ def test_decode_keeps_only_handled_json_objects(spark):
     lines = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(raw)], "file_path string, line_no bigint, line string")
     got = [(r.seq, r.event_type) for r in decode_events(read_log_lines(lines)).orderBy("seq").collect()]
     assert got == [(1, "JobStart"), (2, "SQLExecutionStart")]
+
+
+def test_lines_that_are_one_json_object(spark):
+    start = '{"Event":"SparkListenerApplicationStart","App ID":"a","App ID":"b"}'
+    rows = [start, start + " trailing", start + start, start + "," + start, "[" + start + "]", " " + start + "  ", '{"Event":"SparkListenerApplicationStart","x":"' + "y" * 2_000_000 + '"}']
+    lines = spark.createDataFrame([("log", "f", 0, i, i, x) for i, x in enumerate(rows)], "log_path string, file_path string, part_index int, line_no bigint, log_seq bigint, line string")
+    found = decode_events(lines).selectExpr("seq", "try_variant_get(v, '$[\\'App ID\\']', 'string') AS id").collect()
+    assert sorted((r.seq, r.id) for r in found) == [(0, "b"), (5, "b"), (6, None)]
+
+
+def test_very_long_files_count_as_clean(spark):
+    def clean(n, change=0):
+        sums = (n * (n + 1) // 2, n * (n + 1) * (2 * n + 1) // 6 + change, (n * (n + 1) // 2) ** 2)
+        row = ", ".join(f"CAST('{s}' AS decimal(38,0)) AS _s{i + 1}" for i, s in enumerate(sums))
+        return spark.sql(f"SELECT {n}L AS _rows, 1L AS _min, {n}L AS _max, {row}").select(runs_from_one()).first()[0]
+
+    assert [clean(n) for n in (1, 150_000_000, 2_000_000_000)] == [True] * 3
+    assert not clean(150_000_000, 1)

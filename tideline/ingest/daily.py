@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from tideline.functions import paths as P
 from tideline.ingest.merge import choose_sources, merge_rows
+from tideline.operators.applications import app_ids
 from tideline.operators.configs import ConfigPolicy
-from tideline.operators.events import decode_events
+from tideline.operators.events import MAX_LINE_CHARS, decode_events
 from tideline.operators.facts import build_facts
+from tideline.operators.tasks import build_tasks
+from tideline.plans.quality import QualityRules, enforce_gate, quality_gate
 from tideline.session import ensure_checkpoint_dir
 from tideline.sources.codecs import read_checked_logs
 from tideline.sources.lines import read_log_lines
@@ -54,6 +57,7 @@ class IngestSettings:
     write_tasks: bool = False
     policy: ConfigPolicy = field(default_factory=ConfigPolicy)
     max_failed_share: float = MAX_FAILED_SHARE
+    gate: QualityRules | None = None
 
     def log_root(self) -> str:
         return self.root or P.cluster_root(self.cluster)
@@ -76,10 +80,10 @@ def candidate_logs(listing: DataFrame, s: IngestSettings) -> DataFrame:
 
 
 def files_of_logs(listing: DataFrame, logs: DataFrame) -> DataFrame:
-    """Listing rows that belong to the given logs (the file itself, or the files of a folder)."""
-    own = listing.join(logs.select(F.col("log_path").alias("file_path")), "file_path", "left_semi")
+    """Listing rows that belong to the given logs (the file itself, or the files of a folder), with their ``log_path``."""
+    own = listing.join(logs.select(F.col("log_path").alias("file_path")), "file_path", "left_semi").withColumn("log_path", F.col("file_path"))
     parent = listing.withColumn("_parent", P.parent_dir(F.col("file_path")))
-    rolled = parent.join(logs.filter("is_rolling").select(F.col("log_path").alias("_parent")), "_parent", "left_semi").drop("_parent")
+    rolled = parent.join(logs.filter("is_rolling").select(F.col("log_path").alias("_parent")), "_parent", "left_semi").withColumnRenamed("_parent", "log_path")
     return own.unionByName(rolled)
 
 
@@ -91,27 +95,29 @@ def log_lines_for(spark: SparkSession, files: DataFrame, lines: DataFrame | None
     pending files goes through the driver, as the file reader takes paths.
     """
     if lines is not None:
-        return read_log_lines(lines.join(files.select("file_path"), "file_path", "left_semi")), None
+        return read_log_lines(lines.join(files.select("file_path"), "file_path", "left_semi"), logs=files), None
     paths = [r["file_path"] for r in files.filter(F.col("length") > 0).select("file_path").collect()]
     text, rejected = read_checked_logs(spark, paths)
-    return read_log_lines(text), rejected
+    return read_log_lines(text, logs=files), rejected.join(files.select("file_path", "log_path").distinct(), "file_path")
 
 
 def log_outcomes(pending: DataFrame, log_lines: DataFrame, events: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """SUCCESS for a log with at least one valid event and no rejected file, else FAILED with the reason."""
-    line_counts = log_lines.groupBy("log_path").agg(F.count(F.lit(1)).alias("_lines"))
+    line_counts = log_lines.groupBy("log_path").agg(F.count(F.lit(1)).alias("_lines"), F.max(F.octet_length("line")).alias("_longest"))
     event_counts = events.groupBy("log_path").agg(F.count(F.lit(1)).alias("_events"))
     out = pending.select("log_path").join(line_counts, "log_path", "left").join(event_counts, "log_path", "left")
     if rejected is not None:
-        bad = rejected.groupBy(P.log_path(F.col("file_path")).alias("log_path")).agg(
+        bad = rejected.groupBy("log_path").agg(
             F.first(F.concat(P.file_name(F.col("file_path")), F.lit(": "), F.coalesce("reason", F.lit("unreadable")))).alias("_rejected")
         )
         out = out.join(bad, "log_path", "left")
     else:
         out = out.withColumn("_rejected", F.lit(None).cast("string"))
-    ok = (F.coalesce(F.col("_events"), F.lit(0)) > 0) & F.col("_rejected").isNull()
+    too_long = F.coalesce(F.col("_longest") > MAX_LINE_CHARS, F.lit(False))
+    ok = (F.coalesce(F.col("_events"), F.lit(0)) > 0) & F.col("_rejected").isNull() & ~too_long
     reason = (
         F.when(F.col("_rejected").isNotNull(), F.concat(F.lit("rejected while reading: "), F.col("_rejected")))
+        .when(too_long, f"a line of more than {MAX_LINE_CHARS} bytes cannot be decoded")
         .when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "no readable lines (empty, unreadable or unsupported codec)")
         .otherwise("no valid listener event in the log")
     )
@@ -150,8 +156,11 @@ def conform(table: str, df: DataFrame, cluster: str, dt: str) -> DataFrame:
     )
 
 
-def merge_into_scope(wh: Warehouse, facts, cluster: str, dt: str) -> tuple[DataFrame, dict[str, int]]:
-    """Merge batch facts into the stored scope of every fact table; returns applications with source and row counts."""
+def merge_into_scope(wh: Warehouse, facts, cluster: str, dt: str, tasks: DataFrame | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Merge batch facts into the stored scope of every fact table; returns applications with source and row counts.
+
+    ``tasks`` are merged into the task table in the same way.
+    """
     batch_apps = facts.applications
     stored_apps = wh.scope("spark_applications", dt, cluster)
     winners = choose_sources(batch_apps, stored_apps).checkpoint(eager=True)
@@ -163,6 +172,9 @@ def merge_into_scope(wh: Warehouse, facts, cluster: str, dt: str) -> tuple[DataF
         staged, counts[table] = wh.overwrite_scope_staged(table, merge_rows(stored, batch, winners), dt, cluster, FACT_TABLES[table][1])
         if table == "spark_applications":
             merged_apps = staged
+    if tasks is not None:
+        batch = conform("spark_tasks", tasks, cluster, dt)
+        wh.overwrite_scope("spark_tasks", merge_rows(wh.scope("spark_tasks", dt, cluster), batch, winners), dt, cluster)
     return merged_apps, counts
 
 
@@ -178,7 +190,10 @@ def ingest_day(
 
     ``listing`` is the storage listing of the log roots; ``lines`` optionally
     supplies log text as a table ``(file_path, line_no, line)``.  Logs with a
-    SUCCESS ledger row for the scope are skipped; failed ones are retried.
+    SUCCESS ledger row for the scope are skipped; failed ones are retried.  A log
+    counts as a whole: if any of its files is rejected, none of its rows are written.
+    With ``settings.gate`` the quality rules are applied to the scope after the
+    ledger is written; a failing gate with fail-fast raises.
     """
     ensure_checkpoint_dir(spark)
     s = settings
@@ -191,19 +206,16 @@ def ingest_day(
     events = events.withColumn(
         "payload", F.when(F.col("event_type") == "EnvironmentUpdate", F.col("payload"))
     ).checkpoint(eager=True)
-    facts = build_facts(events, s.policy, s.collect_tasks)
-
     outcomes = log_outcomes(pending, log_lines, events, rejected).checkpoint(eager=True)
-    merged_apps, counts = merge_into_scope(wh, facts, s.cluster, s.dt)
-    if s.write_tasks:
-        from tideline.operators.applications import app_ids
-        from tideline.operators.tasks import build_tasks
-        from tideline.warehouse.catalog import write_tasks
-
-        write_tasks(wh, build_tasks(events, app_ids(events)), s.cluster, s.dt)
+    events = events.join(outcomes.filter("status = 'SUCCESS'").select("log_path"), "log_path", "left_semi")
+    facts = build_facts(events, s.policy, s.collect_tasks)
+    tasks = build_tasks(events, app_ids(events)) if s.write_tasks else None
+    merged_apps, counts = merge_into_scope(wh, facts, s.cluster, s.dt, tasks)
 
     ledger_rows = record_file_status(outcomes, s.cluster, s.dt).checkpoint(eager=True)
     wh.append("spark_parser_status", ledger_rows)
+    if s.gate is not None:
+        enforce_gate(quality_gate(wh.table("spark_applications"), wh.table("spark_parser_status"), s.dt, s.cluster, s.gate), s.gate)
 
     tally = outcomes.agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "SUCCESS").alias("ok")
@@ -220,8 +232,8 @@ def ingest_day(
 
 
 def reset_partition(wh: Warehouse, cluster: str, dt: str) -> None:
-    """Drop one scope from the ledger and the six fact tables so it can be ingested again."""
-    for table in ("spark_parser_status", *FACT_TABLES):
+    """Drop one scope from the ledger, the six fact tables and the task table so it can be ingested again."""
+    for table in ("spark_parser_status", "spark_tasks", *FACT_TABLES):
         wh.clear_scope(table, dt, cluster)
 
 

@@ -187,7 +187,8 @@ def skewed_stages_from_logs(spark, root, cluster=DEFAULT_CLUSTER, dt="2024-06-06
     ev = decode_events(lines)
     stages = G.build_stages(ev, _ids(ev), J.map_stages_to_jobs(ev), G.task_samples(ev))
     # Id and name are all the report takes from the applications table; read them from the start events.
-    apps = A.attach_app_name(stages.select("log_path").distinct(), A.app_names(ev))
+    logs_with_events = ev.select("log_path").distinct()
+    apps = A.attach_app_name(logs_with_events, A.app_names(ev))
     return reports.top_skewed(stages.drop("app_id"), apps, min_skew, k, ["log_path"])
 
 
@@ -365,7 +366,11 @@ def diagnosis_by_severity(spark, root, dt=REPORT_DT, severities=("CRITICAL", "WA
 
 
 def quality_gate(spark, root, dt=REPORT_DT, cluster=DEFAULT_CLUSTER, rules: quality.QualityRules = quality.QualityRules()):
-    return quality.quality_gate(_t(spark, root, "spark_applications"), _t(spark, root, "spark_parser_status"), dt, cluster, rules)
+    """The data-quality rules of one scope; with ``rules.fail_fast`` a failing gate raises."""
+    gate = quality.quality_gate(_t(spark, root, "spark_applications"), _t(spark, root, "spark_parser_status"), dt, cluster, rules)
+    if rules.fail_fast:
+        quality.enforce_gate(gate, rules)
+    return gate
 
 
 def ingest_alerts(spark, root):
@@ -390,10 +395,10 @@ def approx_distinct_apps(spark, root):
 
 
 def _line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the files that the storage listing names."""
     loc = T.table_location(root, "event_lines")
-    if loc.endswith(".parquet"):
-        return line_stream(spark, root, glob="event_lines.parquet")
-    return line_stream(spark, loc)
+    lines = line_stream(spark, root, glob="event_lines.parquet") if loc.endswith(".parquet") else line_stream(spark, loc)
+    return lines.join(T.log_files(spark, root).select("file_path").distinct(), "file_path", "left_semi")
 
 
 def stream_ingest_applications(spark, root, out_root: str | None = None):

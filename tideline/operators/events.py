@@ -2,6 +2,10 @@
 
 Each line is parsed once into a VARIANT (``try_parse_json``): cut JSON,
 blank lines and invalid text give NULL, and arrays have no ``Event`` field.
+A line is read as the only element of an array, so text behind the object or a
+second object makes it invalid.  Of a repeated key the last value counts.
+A line longer than ``MAX_LINE_CHARS`` is beyond what the parser holds in one
+value; the ingest fails such a log with that reason instead of dropping the line.
 The event type is the text after the last '.' of ``Event`` without the
 ``SparkListener`` prefix, and only the types the fact tables use are kept.
 
@@ -36,6 +40,9 @@ HANDLED_EVENTS = (
     "BlockManagerAdded",
 )
 
+MAX_LINE_CHARS = 16_000_000
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 EVENT_COLUMNS = ["log_path", "seq", "event_type", "payload"]
 
 
@@ -54,7 +61,11 @@ def decode_events(log_lines: DataFrame, event_types: Iterable[str] | None = None
         src = src.filter(type_hint(F.col("payload"), wanted))
     # The parsed value is produced by a generator: filters on it cannot move below the
     # generator, so each line is parsed once, after the lines are spread over tasks.
-    parsed = src.select("log_path", "seq", "payload", F.explode(F.array(F.try_parse_json("payload"))).alias("v"))
+    log_lines.sparkSession.conf.set(REPEATED_KEYS, "true")
+    whole = F.when(F.rtrim("payload").endswith("}"), F.concat(F.lit("["), "payload", F.lit("]")))
+    parsed = src.select("log_path", "seq", "payload", F.explode(F.array(F.try_parse_json(whole))).alias("_line")).select(
+        "log_path", "seq", "payload", F.when(F.expr("try_variant_get(_line, '$[1]', 'variant') IS NULL"), F.expr("try_variant_get(_line, '$[0]', 'variant')")).alias("v")
+    )
     event = F.try_variant_get("v", "$.Event", "string")
     etype = F.regexp_replace(F.substring_index(event, ".", -1), "^SparkListener", "")
     return (

@@ -40,7 +40,7 @@ def build_jobs(events: DataFrame, ids: DataFrame) -> DataFrame:
             is_start,
             F.struct(
                 get("bigint", "Submission Time").alias("submission_time"),
-                F.coalesce(F.size(get("array<string>", "Stage IDs")), F.lit(0)).alias("stage_count"),
+                F.when(get("array<string>", "Stage IDs").isNull(), 0).otherwise(F.size(get("array<string>", "Stage IDs"))).alias("stage_count"),
             ),
         ).alias("_s"),
         F.when(

@@ -24,7 +24,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import paths as P
@@ -34,6 +34,23 @@ _WIDE = "decimal(38,0)"
 # The per-file table (a path, a log path and three numbers per file, about 250 bytes) is
 # broadcast to the line scan only up to this many files (~125 MB); beyond it the join shuffles.
 MAX_BROADCAST_FILES = 500_000
+SPLIT_BYTES = 128 << 20  # a scan of this much per core has enough splits
+
+
+def runs_from_one() -> Column:
+    """Whether the counts and sums of a file's line numbers are those of 1 to N, each once."""
+    # n(n+1) = 2 S1, n(n+1)(2n+1) = 6 S2 and (n(n+1))^2 = 4 S3 in whole numbers.  Beyond the decimal's range (files of
+    # over three billion lines) a product is NULL, and the file is handled as one that may hold repeats.
+    big_n = F.col("_max").cast(_WIDE)
+    twice = (big_n * (big_n + 1)).cast(_WIDE)
+    return F.coalesce(
+        (F.col("_min") == 1)
+        & (F.col("_rows") == F.col("_max"))
+        & (F.col("_s1") * 2 == twice)
+        & (F.col("_s2") * 6 == F.try_multiply(twice, (big_n * 2 + 1).cast(_WIDE)))
+        & (F.try_multiply(F.col("_s3"), F.lit(4).cast(_WIDE)) == F.try_multiply(twice, twice)),
+        F.lit(False),
+    )
 
 
 def file_line_stats(lines: DataFrame) -> DataFrame:
@@ -45,17 +62,9 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("_max"),
         F.sum(n).alias("_s1"),
         F.sum(n * n).alias("_s2"),
-        F.sum(n * n * n).alias("_s3"),
-    )
-    big_n = F.col("_max").cast(_WIDE)
-    clean = (
-        (F.col("_min") == 1)
-        & (F.col("_rows") == F.col("_max"))
-        & (F.col("_s1") == big_n * (big_n + 1) / 2)
-        & (F.col("_s2") == big_n * (big_n + 1) * (big_n * 2 + 1) / 6)
-        & (F.col("_s3") == (big_n * (big_n + 1) / 2) * (big_n * (big_n + 1) / 2))
+        F.try_sum(n * n * n).alias("_s3"),
     )
-    return stats.select("file_path", clean.alias("_clean"), "_rows", "_min", "_max")
+    return stats.select("file_path", runs_from_one().alias("_clean"), "_rows", "_min", "_max")
 
 
 def _distinct_counts(lines: DataFrame, stats: DataFrame) -> DataFrame:
@@ -73,17 +82,30 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A lines table stored as a few large Parquet row groups scans as a few
     tasks, and the JSON parse that follows would run on a few cores.  Large
-    inputs already have more splits than cores and are left as they are.
+    inputs already have more splits than cores and are left as they are.  The
+    planner's size estimate tells them apart, so nothing is run to find out.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= want * SPLIT_BYTES:
         return df
     return df.repartition(want, "file_path", "line_no")
 
 
-def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
-    """One row per distinct ``(file_path, line_no)``, tagged with its log and numbered within it."""
+def _with_log(files: DataFrame, logs: DataFrame | None) -> DataFrame:
+    own = P.log_path(F.col("file_path"))
+    if logs is None:
+        return files.withColumn("log_path", own)
+    named = logs.groupBy("file_path").agg(F.min("log_path").alias("_log"))
+    return files.join(named, "file_path", "left").withColumn("log_path", F.coalesce("_log", own)).drop("_log")
+
+
+def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_partitions: int | None = None, logs: DataFrame | None = None) -> DataFrame:
+    """One row per distinct ``(file_path, line_no)``, tagged with its log and numbered within it.
+
+    ``logs`` may say which log a file belongs to, as ``(file_path, log_path)``; else its path does.
+    """
     src = lines.select("file_path", F.col("line_no").cast("bigint").alias("line_no"), "line")
     if listing is not None:
         src = src.join(listing.select("file_path").distinct(), "file_path", "left_semi")
@@ -91,7 +113,7 @@ def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_parti
 
     files = _distinct_counts(src, file_line_stats(src))
     files = (
-        files.withColumn("log_path", P.log_path(F.col("file_path")))
+        _with_log(files, logs)
         .withColumn("part_index", P.part_index(F.col("file_path")))
         .withColumn(
             "_offset",

@@ -8,8 +8,6 @@ schema so partition values keep their STRING type.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.warehouse.schemas import TABLE_SCHEMAS
@@ -21,12 +19,14 @@ RAW_SCHEMAS = {
 
 
 def table_location(root: str, name: str) -> str:
-    """The Parquet file of ``name`` when it exists locally, else the folder ``<root>/<name>``."""
+    """``<root>/<name>.parquet`` when the storage has it, else the folder ``<root>/<name>``; any storage Spark reads."""
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return single
-    local = single.replace("file://", "").replace("file:", "")
-    return single if os.path.exists(local) else f"{root.rstrip('/')}/{name}"
+    return single if path_exists(SparkSession.active(), single) else f"{root.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.session import ensure_checkpoint_dir
+from tideline.sources.tables import path_exists
 from tideline.warehouse.schemas import FACT_TABLES, TABLE_SCHEMAS, columns
 
 PARTITION_COLUMNS = ("dt", "cluster_name")
@@ -141,22 +142,11 @@ def write_tasks(wh: Warehouse, tasks: DataFrame, cluster: str | None = None, dt:
     wh.overwrite_partitions("spark_tasks", task_rows(tasks, cluster, dt).checkpoint(eager=True))
 
 
-def _has_data(spark: SparkSession, location: str) -> bool:
-    """Whether a table folder exists already (a new warehouse has none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
-
-def create_warehouse(spark: SparkSession, db: str, root: str, tables: dict[str, str] | None = None) -> Warehouse:
+def create_warehouse(spark: SparkSession, db: str, root: str) -> Warehouse:
     """Create the database, the nine tables (external Parquet under ``root``) and the three views.
 
-    ``tables`` may rename tables: ``{"spark_applications": "apps", ...}`` is
-    not supported for the fact tables the library writes; use a different
-    database instead.  Existing tables are kept and their partitions recovered.
+    Existing tables are kept and their partitions recovered.
     """
-    if tables:
-        raise ValueError("table names are fixed; choose the database name instead")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     wh = Warehouse(spark, db, root)
     for table, schema in TABLE_SCHEMAS.items():
@@ -167,7 +157,7 @@ def create_warehouse(spark: SparkSession, db: str, root: str, tables: dict[str,
             f"USING parquet OPTIONS ('partitionOverwriteMode' 'dynamic') "
             f"PARTITIONED BY (dt, cluster_name) LOCATION '{wh.location(table)}'"
         )
-        if _has_data(spark, wh.location(table)):
+        if path_exists(spark, wh.location(table)):
             spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
     for view, sql in VIEW_SQL.items():
         spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql.format(db=db)}")
