@@ -25,7 +25,8 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         hung = hung.where("near > node").select(F.col("near").alias("a"), F.least("least", "node").alias("b"))
     else:
         hung = hung.select(F.explode(F.array("node", "near")).alias("a"), F.col("least").alias("b"))
-    return hung.where("a > b").distinct()
+    hung = hung.where("a > b")
+    return hung if larger else hung.distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
