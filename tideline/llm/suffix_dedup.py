@@ -3,7 +3,8 @@
 A suffix array of a whole corpus needs several shuffles of many bytes per input byte.  Only
 suffixes that agree in their first bytes have to meet, though, so the suffixes are dealt to buckets by the
 minimiser of their first ``size`` bytes, in packed runs.  In each bucket, strings that are equal from end to end are
-settled first, and the suffixes of the remaining ones are sorted:
+settled first.  Equal suffixes have their minimiser at one and the same place, so half of ``size`` agrees on one side of
+it; strings that share neither side with another are left out.  The suffixes of the remaining ones are sorted:
 
 1. sort the suffixes at two of three positions by their first three symbols and name these triples;
 2. where names repeat, sort the sequence of names in the same way;
@@ -18,24 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Texts, covered, slices
+from tideline.llm.arrays import Texts, covered, hash_spans, slices
 from tideline.llm.storage import NO_ID, materialise, with_row_key
-from tideline.llm.superkmers import Runs, attach_spans, minimiser_runs, repeated_spans, settle_equal, spans, window_spans
+from tideline.llm.superkmers import Runs, attach_spans, minimiser_runs, minimisers, repeated_spans, settle_equal, spans, window_spans
 
 GRAM_BYTES = 12
 
 
-def _name_triples(s: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Ranks, from 1, of the triples at the given positions; equal triples share one."""
-    a, b, c = s[at], s[at + 1], s[at + 2]
-    if s.max(initial=0) < 1 << 21:
-        return np.unique(a << 42 | b << 21 | c, return_inverse=True)[1] + 1
-    order = np.lexsort((c, b, a))
-    new = np.ones(len(at), np.int64)
-    new[1:] = (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0) | (np.diff(c[order]) != 0)
-    names = np.empty(len(at), np.int64)
-    names[order] = np.cumsum(new)
-    return names
+def _name(s: np.ndarray, at: np.ndarray, symbols: int) -> np.ndarray:
+    """Ranks, from 1, of the two or three symbols from each position on; equal ones share one."""
+    key = s[at] << 32 | s[at + 1]
+    if symbols == 3:
+        key = np.unique(key, return_inverse=True)[1] << 32 | s[at + 2]
+    return np.unique(key, return_inverse=True)[1] + 1
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -46,7 +42,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     s = np.concatenate([text.astype(np.int64), np.zeros(3, np.int64)])
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sampled = np.concatenate([ones, twos])
-    names = _name_triples(s, sampled)
+    names = _name(s, sampled, 3)
     if names.max() < len(names):
         order = suffix_array(names)
         names[order] = np.arange(1, len(names) + 1)
@@ -58,17 +54,14 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     rest = np.arange(0, n, 3)
     rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
-    low, high = np.zeros(len(rest), np.int64), np.full(len(rest), len(by_rank))
-    while (open_ := low < high).any():  # how many sampled suffixes come before each of the rest
-        middle = (low + high) // 2
-        i, j = by_rank[np.minimum(middle, len(by_rank) - 1)], rest
-        one = i % 3 == 1
-        second_i, second_j = np.where(one, rank[i + 1], s[i + 1]), np.where(one, rank[j + 1], s[j + 1])
-        third = ~one & (second_i == second_j) & (rank[i + 2] < rank[j + 2])
-        before = (s[i] < s[j]) | (s[i] == s[j]) & ((second_i < second_j) | third)
-        low, high = np.where(open_ & before, middle + 1, low), np.where(open_ & ~before, middle, high)
+    # How many sampled suffixes come before each of the rest: those at positions 1, 4, 7... and those at 2, 5, 8...
+    one = by_rank[by_rank % 3 == 1]
+    two = by_rank[by_rank % 3 == 2]
+    before = np.searchsorted(s[one] << 32 | rank[one + 1], s[rest] << 32 | rank[rest + 1])
+    pairs = _name(s, np.concatenate([two, rest]), 2)
+    before += np.searchsorted(pairs[: len(two)] << 32 | rank[two + 2], pairs[len(two) :] << 32 | rank[rest + 2])
     merged = np.empty(n, np.int64)
-    place = low + np.arange(len(rest))
+    place = before + np.arange(len(rest))
     merged[place] = rest
     free = np.ones(n, bool)
     free[place] = False
@@ -90,17 +83,36 @@ def _same_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, size: in
     return same
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM_BYTES`` bytes from each byte on."""
+    have, grams = 1, data.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019)
+    while have < GRAM_BYTES:
+        step = min(have, GRAM_BYTES - have)
+        joined = grams * np.uint64(0xD6E8FEB86659FD93 + 2 * have)
+        joined[:-step] += grams[step:]
+        grams, have = joined, have + step
+    grams ^= grams >> np.uint64(32)
+    return grams * np.uint64(0x9FB21C651E98DF25)
+
+
+def _may_repeat(runs: Runs, size: int) -> np.ndarray:
+    """Rows of the strings that share half of ``size`` bytes, on one side of the minimiser, with another string.
+
+    A repeated window includes the minimiser and at least that much on its left or on its right.
+    """
+    middle = minimisers(_gram_hashes(runs.text), size - GRAM_BYTES + 1)[runs.begin]
+    half = (size - GRAM_BYTES) // 2
+    shared = np.zeros(len(middle), bool)
+    for begin, end in ((middle - half, middle + GRAM_BYTES), (middle, middle + GRAM_BYTES + half)):
+        rows = np.flatnonzero((begin >= runs.begin) & (end <= runs.begin + runs.length))
+        _, side, count = np.unique(hash_spans(runs.text, begin[rows], end[rows]), return_inverse=True, return_counts=True)
+        shared[rows[count[side] > 1]] = True
+    return np.flatnonzero(shared)
+
+
 def _pack_bytes(size: int):
     def pack(texts: Texts):
-        value = texts.data.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019)
-        have, grams = 1, value
-        while have < GRAM_BYTES:
-            step = min(have, GRAM_BYTES - have)
-            joined = grams * np.uint64(0xD6E8FEB86659FD93 + 2 * have)
-            joined[:-step] += grams[step:]
-            grams, have = joined, have + step
-        grams ^= grams >> np.uint64(32)
-        grams *= np.uint64(0x9FB21C651E98DF25)
+        grams = _gram_hashes(texts.data)
         at, windows, minimiser = minimiser_runs(grams, texts.offsets, size, GRAM_BYTES)
         owner = np.searchsorted(texts.offsets, at, "right") - 1
         ids, part = (texts.rows.column(c).to_numpy(zero_copy_only=False)[owner] for c in ("doc_id", "part"))
@@ -117,6 +129,9 @@ def _search_bytes(size: int):
         if not len(left):
             return
         some = runs.take(left)
+        some = some.take(_may_repeat(some, size))
+        if not len(some.begin):
+            return
         order = suffix_array(some.text.astype(np.int64) + 1)
         row = np.searchsorted(some.begin, order, "right") - 1
         window = order - some.begin[row]

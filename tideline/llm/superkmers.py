@@ -65,18 +65,21 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values if have == width else np.minimum(values[: have - width], values[width - have :])
 
 
+def minimisers(grams: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` hashes in a row stands; among equal ones the leftmost counts."""
+    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    return (_sliding_least(ranked, width) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def minimiser_runs(grams: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where runs of windows with one minimiser start, how many windows they have, and the minimiser's hash.
 
     ``grams[i]`` is the hash of the ``gram`` items from ``i`` on; items ``first[t]`` to ``first[t + 1]`` are text ``t``.
-    Among equal hashes in a window the leftmost counts.
     """
-    width = size - gram + 1
     n = int(first[-1]) - size + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    where = (_sliding_least(ranked, width)[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    where = minimisers(grams, size - gram + 1)[:n]
     counts = np.maximum(np.diff(first) - size + 1, 0)
     texts = np.flatnonzero(counts)
     change = np.zeros(n + 1, bool)
