@@ -5,10 +5,10 @@
    a text copied a million times costs one row per task.
 2. 576 universal hash functions give 576 minima, cut into 72 bands of 8.  Two sets of
    similarity 0.8 share no band with a probability of 2e-6, two of similarity 0.4 share one with 0.05.
-3. In every band bucket all members are compared with one of them, a different one in each band.
-   Only where the members of a bucket then still belong to different components are the pairs
-   across components compared too, by their sketches, in blocks of bounded size.  A group of n
-   copies so costs about n comparisons per band, not n squared.
+3. In every band bucket all members are compared with one of them, its hub.  Where the members then
+   still belong to different components, those outside the hub's are compared with another hub.
+   What is left are pairs across components, which are compared by their sketches, in blocks
+   of bounded size.  A group of n copies so costs about n comparisons a turn, not n squared.
 4. A pair is first judged by its sketches (one byte of each minimum), then confirmed by the
    exact overlap of the full sets.
 """
@@ -29,6 +29,7 @@ _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
 SKETCH_MARGIN = 0.06  # 3.6 standard deviations of the similarity estimated from 576 minima
+HUB_TURNS = 3  # hubs tried in a bucket before all its pairs across components are compared
 BLOCK = 4096  # bucket members compared at once; larger buckets are compared block by block
 
 
@@ -86,6 +87,11 @@ def _signatures(size: int):
 SIGNATURE = "doc_id bigint, n_shingles bigint, same1 bigint, same2 bigint, bands array<bigint>, sketch binary"
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirm(size: int, percent: int):
     """Keep pairs ``(a, b, text, other)`` whose shingle sets overlap by at least ``percent`` of their union."""
 
@@ -93,15 +99,30 @@ def _confirm(size: int, percent: int):
         for batch in batches:
             for texts in slices([batch]):
                 others = next(iter(slices([texts.rows], "other", 1 << 62)))
-                keep = []
-                for x, y in zip(shingle_sets(texts, size), shingle_sets(others, size), strict=True):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep = [_similar(x, y, percent) for x, y in zip(shingle_sets(texts, size), shingle_sets(others, size), strict=True)]
                 yield texts.rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+def _confirm_in_blocks(size: int, percent: int):
+    """As :func:`_confirm`, for rows ``(block, a, b, text)``: the texts of a block, without ``b``, precede its pairs."""
+
+    def run(batches):
+        block, sets = None, {}
+        for texts in slices(batches):
+            keep = []
+            for at, a, b, own in zip(*(texts.rows.column(c).to_pylist() for c in ("block", "a", "b")), shingle_sets(texts, size), strict=True):
+                if at != block:
+                    block, sets = at, {}
+                if b is None:
+                    sets.setdefault(a, []).append(own)
+                keep.append(b is not None and any(_similar(x, y, percent) for x in sets[a] for y in sets[b]))
+            yield texts.rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches agree in at least ``least`` places."""
     mine = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("mine"))
@@ -116,9 +137,10 @@ def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
 
 
 def _across(members: DataFrame, least: int) -> DataFrame:
-    """Likely pairs between different parts of each bucket, from ``members(band, place, n, doc_id, part, sketch)``.
+    """Likely pairs ``(block, a, b)`` between different parts of a bucket, from ``members(band, place, n, doc_id, part, sketch)``.
 
-    A pair is reported only in the first band that its two members share.
+    A pair is reported only in the first band that its two members share.  A block has pairs of at most
+    about half of ``BLOCK`` documents.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -135,7 +157,8 @@ def _across(members: DataFrame, least: int) -> DataFrame:
             j, same = j[near], same[near]
             j = j[same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == place]
             if len(j):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["a", "b"])
+                bucket = (pa.array(np.full(len(j), value)) for value in rows[0][:3])
+                yield pa.RecordBatch.from_arrays([*bucket, pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["band", "low", "high", "a", "b"])
 
     def run(batches):
         held = []
@@ -148,7 +171,9 @@ def _across(members: DataFrame, least: int) -> DataFrame:
         if held:
             yield from compare(held)
 
-    return dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(run, "a bigint, b bigint")
+    found = dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(run, "band bigint, low bigint, high bigint, a bigint, b bigint")
+    quarter = lambda c: F.pmod(F.xxhash64(c, F.lit(1)), F.lit(4))
+    return found.select(F.xxhash64("band", "low", "high", quarter("a"), quarter("b")).alias("block"), "a", "b")
 
 
 def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -160,6 +185,40 @@ def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialise(with_text.select("a", "b", "text", "other").mapInArrow(_confirm(size, percent), "a bigint, b bigint"), "links")
 
 
+def _links_in_blocks(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """As :func:`_links`, for pairs with a ``block``: a text travels once to each block that needs it, not once a pair."""
+    likely = materialise(likely, "likely-pairs")
+    if likely.isEmpty():
+        return likely.select("a", "b")
+    needed = likely.select("block", "a").distinct().union(likely.select("block", "b").distinct()).distinct()
+    with_text = needed.join(texts.withColumnRenamed("doc_id", "a"), "a").select("block", "a", F.lit(None).cast("bigint").alias("b"), "text")
+    rows = with_text.unionByName(likely.withColumn("text", F.lit(None).cast("string")))
+    rows = rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first())
+    return materialise(rows.mapInArrow(_confirm_in_blocks(size, percent), "a bigint, b bigint"), "links")
+
+
+def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each bucket's hub and the members that do not belong to its part yet.
+
+    All buckets choose their hub by one order of the ids, another one in each turn, so
+    members that share many buckets mostly meet the same hub in all of them and are compared with it once.
+    """
+    hub = F.min_by(F.struct("doc_id", "part"), F.xxhash64("doc_id", F.lit(turn))).alias("hub")
+    hubs = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), hub).where("low < high")
+    apart = placed.join(hubs.select("band", "hub"), "band").where("part <> hub.part")
+    return apart.select(F.least("hub.doc_id", "doc_id").alias("a"), F.greatest("hub.doc_id", "doc_id").alias("b")).distinct()
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts(doc_id, part)`` after ``links`` have joined some of them."""
+    if links.isEmpty():
+        return parts
+    part_of = lambda c: parts.select(F.col("doc_id").alias(c), F.col("part").alias(f"part_{c}"))
+    between = links.join(part_of("a"), "a").join(part_of("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    merged = connected_components(between).select(F.col("id").alias("part"), F.col("component_id").alias("final"))
+    return materialise(parts.join(merged, "part", "left").select("doc_id", F.coalesce("final", "part").alias("part")), "groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -176,25 +235,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = materialise(known.select("doc_id", "same1", "same2", "n_shingles").join(classes, ["same1", "same2", "n_shingles"]).select("doc_id", "first_id").distinct(), "classes")
     first = known.join(members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "same1", "same2"])
 
-    buckets = first.select("doc_id", F.posexplode("bands").alias("place", "band"))
-    hubs = buckets.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub")
-    shared = materialise(buckets.join(hubs, "band").where("doc_id <> hub"), "buckets")
-    sketches = first.select("doc_id", "sketch")
-    tried = shared.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
-    least = int(BANDS * ROWS * (percent / 100 - SKETCH_MARGIN))
-    links = _links(_likely(tried, sketches, least), docs, shingle_words, percent)
     home = members.groupBy("doc_id").agg(F.min("first_id").alias("home"))
     one_id = members.join(home, "doc_id").where("first_id <> home").select(F.col("first_id").alias("a"), F.col("home").alias("b"))
-    groups = materialise(connected_components(links.unionByName(one_id)), "groups")
+    groups = connected_components(one_id).withColumnRenamed("id", "home")
+    parts = materialise(home.join(groups, "home", "left").select("doc_id", F.coalesce("component_id", "home").alias("part")), "groups")
 
-    placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "place", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+    buckets = first.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    shared = materialise(buckets.join(buckets.groupBy("band").count().where("count > 1").select("band"), "band"), "buckets")
+    sketches = first.select("doc_id", "sketch")
+    least = int(BANDS * ROWS * (percent / 100 - SKETCH_MARGIN))
+    for turn in range(HUB_TURNS):
+        likely = _likely(_hub_pairs(shared.join(parts, "doc_id"), turn), sketches, least)
+        parts = _joined(parts, _links(likely, docs, shingle_words, percent))
+    placed = shared.join(parts, "doc_id")
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high").select("band", "n")
-    more = _links(_across(placed.join(mixed, "band").join(sketches, "doc_id"), least), docs, shingle_words, percent)
-    part_of = lambda c: groups.select(F.col("id").alias(c), F.col("component_id").alias(f"part_{c}"))
-    between = more.join(part_of("a"), "a", "left").join(part_of("b"), "b", "left").select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b"))
-    merged = connected_components(between).select(F.col("id").alias("part"), F.col("component_id").alias("final"))
-
-    placed = home.join(groups.withColumnRenamed("id", "home"), "home", "left").select("doc_id", F.coalesce("component_id", "home").alias("part"))
-    found = placed.join(merged, "part", "left").select("doc_id", F.coalesce("final", "part").alias("component_id"))
-    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
+    likely = _across(placed.join(mixed, "band").join(sketches, "doc_id"), least)
+    parts = _joined(parts, _links_in_blocks(likely, docs, shingle_words, percent)).withColumnRenamed("part", "component_id")
+    return signed.select("doc_id", "n_shingles").join(parts, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
