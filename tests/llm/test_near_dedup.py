@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tideline.llm.components import connected_components
-from tideline.llm.near_dedup import near_duplicates
+from tideline.llm.near_dedup import BANDS, ROWS, _across, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -61,6 +61,15 @@ def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_pair_meets_in_its_first_shared_band_though_sketches_agree_earlier(spark):
+    sketch = bytearray(BANDS * ROWS)
+    shared = {3: 1003, 5: 1005}
+    bands = {i: [shared.get(k, 10_000 * i + k) for k in range(BANDS)] for i in (1, 2)}
+    rows = [(band, place, 2, i, i, sketch, bands[i]) for place, band in shared.items() for i in (1, 2)]
+    members = spark.createDataFrame(rows, "band bigint, place int, n bigint, doc_id bigint, part bigint, sketch binary, bands array<bigint>")
+    assert [(r.a, r.b) for r in _across(members, BANDS * ROWS).collect()] == [(1, 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, k) for k in range(101, 400)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

@@ -137,25 +137,24 @@ def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
 
 
 def _across(members: DataFrame, least: int) -> DataFrame:
-    """Likely pairs ``(block, a, b)`` between different parts of a bucket, from ``members(band, place, n, doc_id, part, sketch)``.
+    """Likely pairs ``(block, a, b)`` between different parts of a bucket, from ``members(band, place, n, doc_id, part, sketch, bands)``.
 
     A pair is reported only in the first band that its two members share.  A block has pairs of at most
     about half of ``BLOCK`` documents.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "place", "doc_id", "part", "sketch")
+    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "place", "doc_id", "part", "sketch", "bands")
 
     def compare(rows: list[tuple]):
         low, high, place = rows[0][1], rows[0][2], rows[0][4]
         own, ids, part = (np.array([r[k] for r in rows]) for k in (3, 5, 6))
         sketch = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
+        bands = np.stack([r[8] for r in rows])
         for i in np.flatnonzero(own == low):
             j = np.flatnonzero((own == high) & (part != part[i]) & (ids > ids[i] if low == high else True))
-            same = sketch[j] == sketch[i]
-            near = same.sum(axis=1) >= least
-            j, same = j[near], same[near]
-            j = j[same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == place]
+            j = j[(sketch[j] == sketch[i]).sum(axis=1) >= least]
+            j = j[(bands[j] == bands[i]).argmax(axis=1) == place]
             if len(j):
                 bucket = (pa.array(np.full(len(j), value)) for value in rows[0][:3])
                 yield pa.RecordBatch.from_arrays([*bucket, pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["band", "low", "high", "a", "b"])
@@ -163,7 +162,8 @@ def _across(members: DataFrame, least: int) -> DataFrame:
     def run(batches):
         held = []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            bands = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+            for row in zip(*(c.to_pylist() for c in batch.columns[:-1]), bands, strict=True):
                 if held and held[0][:3] != row[:3]:
                     yield from compare(held)
                     held = []
@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         parts = _joined(parts, _links(likely, docs, shingle_words, percent))
     placed = shared.join(parts, "doc_id")
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high").select("band", "n")
-    likely = _across(placed.join(mixed, "band").join(sketches, "doc_id"), least)
+    likely = _across(placed.join(mixed, "band").join(first.select("doc_id", "sketch", "bands"), "doc_id"), least)
     parts = _joined(parts, _links_in_blocks(likely, docs, shingle_words, percent)).withColumnRenamed("part", "component_id")
     return signed.select("doc_id", "n_shingles").join(parts, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
