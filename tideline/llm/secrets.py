@@ -19,8 +19,9 @@ ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][E
 VALUE = r"[A-Za-z0-9+/_.=-]+"
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-WEAK = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{0,80}[0-9])(?=[A-Za-z0-9+/_=-]{0,80}[A-Z])(?=[A-Za-z0-9+/_=-]{0,80}[a-z])[A-Za-z0-9+/_=-]{32,80}(?![A-Za-z0-9+/_=-])"
-IDENTIFIER = r"AKIA[A-Z0-9]{12,}|(?:client|account|access|tenant)_?(?:id|key)[\"']?\x20{0,3}[:=]\x20{0,3}[\"']?[A-Za-z0-9-]{6,64}"
+# An equals sign belongs to a candidate only as padding at its end; before it, it ends a name.
+WEAK = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{32,}+(?:==?(?![A-Za-z0-9+/_=-]))?"
+IDENTIFIER = r"AKIA[A-Z0-9]{12,}|(?i:(?:client|account|access|tenant)_?(?:id|key))[\"']?\x20{0,3}[:=]\x20{0,3}[\"']?[A-Za-z0-9-]{6,64}"
 ENDPOINT = r"(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9.:@_-]{4,200}"
 
 
@@ -41,15 +42,15 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     assign = _keep(find_spans(text, ASSIGN + VALUE, names), lambda s: F.length(F.regexp_replace(s["match"], "^" + ASSIGN, "")) >= 12)
     strong = F.array_sort(F.concat(*(with_kind(s, k, i) for i, (k, s) in enumerate(zip(KINDS, (assign, find_spans(text, ACCESS, text.contains("AKIA")), find_spans(text, HEX)), strict=False)))))
     strong = F.array_sort(strong, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["order"] - b["order"]))
-    complement = F.concat(find_spans(text, IDENTIFIER, text.contains("AKIA") | text.contains("id") | text.contains("key")), find_spans(text, ENDPOINT, text.contains("://")))
-    hinted = text.contains("AKIA") | text.contains("://") | text.rlike("_?(?:id|key)[\"']?\x20{0,3}[:=]")
+    complement = F.concat(find_spans(text, IDENTIFIER, text.contains("AKIA") | lower.contains("id") | lower.contains("key")), find_spans(text, ENDPOINT, text.contains("://")))
+    hinted = text.contains("AKIA") | text.contains("://") | text.rlike("(?i:id|key)[\"']?\x20{0,3}[:=]")
     key = F.xxhash64("text")
 
     parts = docs.where(hinted).select(key.alias("row"), F.length("text").alias("size"), complement.alias("near"), strong.alias("strong"), find_spans(text, WEAK).alias("weak")).where("size(near) > 0 AND size(weak) > 0")
     parts = materialise(parts.distinct(), "credential-parts")
     cell = lambda c: F.floor(F.col(c) / scope)
     weak = parts.select("row", "size", "strong", F.inline("weak")).where(~F.exists("strong", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    weak = weak.select("row", "size", "start", "end", "match", F.explode(F.sequence(cell("start") - 1, cell("end") + 1)).alias("cell"))
+    weak = weak.select("row", "size", "start", "end", "match", F.explode(F.array_distinct(F.array(cell("start") - 1, cell("start"), cell("end"), cell("end") + 1))).alias("cell"))
     near = parts.select("row", "size", F.explode("near").alias("n")).select("row", "size", F.col("n.start").alias("from"), F.col("n.end").alias("to"))
     near = near.select("row", "size", "from", "to", F.explode(F.sequence(cell("from"), cell("to"))).alias("cell")).distinct()
     both = weak.join(near, ["row", "size", "cell"]).where(f"from < end + {scope} AND to > start - {scope} AND (to <= start OR from >= end)")
