@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.eventlog import app_log, to_frames
 from tideline import jobs
 from tideline.ingest import daily
+from tideline.operators.events import MAX_LINE_CHARS, decode_events
 from tideline.plans.quality import QualityGateFailed, QualityRules
 from tideline.sources.listing import list_files
 from tideline.session import scratch_path
@@ -247,3 +248,19 @@ def test_reports_read_the_ingested_warehouse(spark):
     listing, lines = to_frames(spark, _logs())
     daily.ingest_day(spark, wh, listing, daily.IngestSettings("cluster1", "2024-06-07"), lines)
     assert jobs.daily_app_stats(spark, f"file:{wh.root}" if wh.root.startswith("/") else wh.root).count() > 0
+
+
+def test_only_a_lost_line_of_a_used_type_fails_its_log(spark):
+    """The long lines are made up for the test."""
+    long = lambda event, end: F.concat(F.lit(f'{{"Event":"{event}","text":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit(end))
+    start = F.lit('{"Event":"SparkListenerApplicationStart","App ID":"a"}')
+    logs = {
+        "unused": long("org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate", '"'),
+        "parsed": long("SparkListenerJobStart", '"}'),
+        "lost": long("SparkListenerJobStart", '"'),
+    }
+    lines = F.explode(F.array(*(F.struct(F.lit(log).alias("log_path"), F.lit(k).cast("bigint").alias("log_seq"), line.alias("line")) for log, long_line in logs.items() for k, line in enumerate((start, long_line)))))
+    log_lines = spark.range(MAX_LINE_CHARS, MAX_LINE_CHARS + 1).select(lines.alias("l")).select("l.*")
+    pending = spark.createDataFrame([(log,) for log in logs], "log_path string")
+    got = {r.log_path: r.status for r in daily.log_outcomes(pending, log_lines, decode_events(log_lines)).collect()}
+    assert got == {"unused": "SUCCESS", "parsed": "SUCCESS", "lost": "FAILED"}

@@ -17,7 +17,7 @@ from tideline.functions import paths as P
 from tideline.ingest.merge import choose_sources, merge_rows
 from tideline.operators.applications import app_ids
 from tideline.operators.configs import ConfigPolicy
-from tideline.operators.events import MAX_LINE_CHARS, decode_events
+from tideline.operators.events import MAX_LINE_CHARS, decode_events, is_lost
 from tideline.operators.facts import build_facts
 from tideline.operators.tasks import build_tasks
 from tideline.plans.quality import QualityRules, enforce_gate, quality_gate
@@ -102,8 +102,8 @@ def log_lines_for(spark: SparkSession, files: DataFrame, lines: DataFrame | None
 
 
 def log_outcomes(pending: DataFrame, log_lines: DataFrame, events: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """SUCCESS for a log with at least one valid event and no rejected file, else FAILED with the reason."""
-    line_counts = log_lines.groupBy("log_path").agg(F.count(F.lit(1)).alias("_lines"), F.max(F.octet_length("line")).alias("_longest"))
+    """SUCCESS for a log with at least one valid event, no rejected file and no lost line, else FAILED with the reason."""
+    line_counts = log_lines.groupBy("log_path").agg(F.count(F.lit(1)).alias("_lines"), F.max(is_lost(F.col("line"))).alias("_lost"))
     event_counts = events.groupBy("log_path").agg(F.count(F.lit(1)).alias("_events"))
     out = pending.select("log_path").join(line_counts, "log_path", "left").join(event_counts, "log_path", "left")
     if rejected is not None:
@@ -113,7 +113,7 @@ def log_outcomes(pending: DataFrame, log_lines: DataFrame, events: DataFrame, re
         out = out.join(bad, "log_path", "left")
     else:
         out = out.withColumn("_rejected", F.lit(None).cast("string"))
-    too_long = F.coalesce(F.col("_longest") > MAX_LINE_CHARS, F.lit(False))
+    too_long = F.coalesce("_lost", F.lit(False))
     ok = (F.coalesce(F.col("_events"), F.lit(0)) > 0) & F.col("_rejected").isNull() & ~too_long
     reason = (
         F.when(F.col("_rejected").isNotNull(), F.concat(F.lit("rejected while reading: "), F.col("_rejected")))

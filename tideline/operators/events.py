@@ -4,8 +4,9 @@ Each line is parsed once into a VARIANT (``try_parse_json``): cut JSON,
 blank lines and invalid text give NULL, and arrays have no ``Event`` field.
 A line is read as the only element of an array, so text behind the object or a
 second object makes it invalid.  Of a repeated key the last value counts.
-A line longer than ``MAX_LINE_CHARS`` is beyond what the parser holds in one
-value; the ingest fails such a log with that reason instead of dropping the line.
+A line longer than ``MAX_LINE_CHARS`` may be beyond what the parser holds in one
+value; if it is, and its event type is used, the ingest fails the log with that reason
+instead of dropping the line.
 The event type is the text after the last '.' of ``Event`` without the
 ``SparkListener`` prefix, and only the types the fact tables use are kept.
 
@@ -46,6 +47,16 @@ REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 EVENT_COLUMNS = ["log_path", "seq", "event_type", "payload"]
 
 
+def _in_array(line):
+    return F.when(F.rtrim(line).endswith("}"), F.concat(F.lit("["), line, F.lit("]")))
+
+
+def is_lost(line):
+    """True for a line over ``MAX_LINE_CHARS`` that names a handled event type and does not parse."""
+    named = line.rlike(rf'"Event"\s*:\s*"(?:[^"]*\.)?(?:SparkListener)?(?:{"|".join(HANDLED_EVENTS)})"')
+    return F.coalesce(F.when((F.octet_length(line) > MAX_LINE_CHARS) & named, F.try_parse_json(_in_array(line)).isNull()), F.lit(False))
+
+
 def decode_events(log_lines: DataFrame, event_types: Iterable[str] | None = None) -> DataFrame:
     """``(log_path, seq, event_type, payload, v)`` for every line that is a handled event.
 
@@ -62,8 +73,7 @@ def decode_events(log_lines: DataFrame, event_types: Iterable[str] | None = None
     # The parsed value is produced by a generator: filters on it cannot move below the
     # generator, so each line is parsed once, after the lines are spread over tasks.
     log_lines.sparkSession.conf.set(REPEATED_KEYS, "true")
-    whole = F.when(F.rtrim("payload").endswith("}"), F.concat(F.lit("["), "payload", F.lit("]")))
-    parsed = src.select("log_path", "seq", "payload", F.explode(F.array(F.try_parse_json(whole))).alias("_line")).select(
+    parsed = src.select("log_path", "seq", "payload", F.explode(F.array(F.try_parse_json(_in_array(F.col("payload"))))).alias("_line")).select(
         "log_path", "seq", "payload", F.when(F.expr("try_variant_get(_line, '$[1]', 'variant') IS NULL"), F.expr("try_variant_get(_line, '$[0]', 'variant')")).alias("v")
     )
     event = F.try_variant_get("v", "$.Event", "string")
