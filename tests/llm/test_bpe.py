@@ -39,3 +39,14 @@ def test_any_text(reference, texts):
 
 def test_empty_table(documents):
     assert bpe.encode_texts(documents([]), RANKS).count() == 0
+
+
+def test_regular_words_of_equal_length_keep_their_own_tokens(documents, reference):
+    """Words whose letters alternate by the parity of their place's binary digits; many hash functions mix them up."""
+    parity = ["ab"[i.bit_count() % 2] for i in range(16384)]
+    rows = []
+    for k, size in enumerate((1024, 2048, 4096, 8192, 16384)):
+        word = "".join(parity[:size])
+        rows += [(2 * k, word), (2 * k + 1, word.translate(str.maketrans("ab", "ba")))]
+    for r in bpe.decode_ids(bpe.encode_texts(documents(rows), RANKS), RANKS).collect():
+        assert bytes(r.decoded) == r.text.encode() and np.frombuffer(r.token_ids, "<u4").tolist() == reference.encode_ordinary(r.text)

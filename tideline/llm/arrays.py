@@ -22,23 +22,8 @@ IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-_rng = np.random.default_rng(20240601)
-_BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = int(0x9E3779B97F4A7C15)
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``; tables grow as needed and are kept."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        table = np.full(max(n, 1 << 16), base, np.uint64)
-        table[0] = 1
-        have = np.multiply.accumulate(table)
-        if len(have) <= 2 * SLICE_BYTES:
-            _powers[base] = have
-    return have[:n]
+PIECE = 4096  # bytes hashed with one row of keys; longer spans are hashed piece by piece
+_KEYS = np.random.default_rng(20240601).integers(0, 1 << 64, PIECE, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -48,18 +33,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def prefix_hash(data: np.ndarray) -> np.ndarray:
-    """``n + 1`` running sums from which :func:`span_hash` gets the hash of any span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * powers(_BASE, len(data)), out=sums[1:])
-    return sums
-
-
-def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span; equal bytes give equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
-
-
 @dataclass
 class Texts:
     """Some rows of a batch: their texts' bytes end to end, with ``n + 1`` offsets."""
@@ -124,16 +97,33 @@ def find_words(texts: Texts) -> Words:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per span, computed over a megabyte of text at a time; starts and ends must ascend."""
-    out = np.empty(len(starts), np.uint64)
+    """One 64-bit hash per span; equal bytes give equal hashes wherever they stand.
+
+    Every place within a span has a random key, and the hash adds up keys times bytes, so no regular text
+    makes spans collide more often than chance.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    pieces = np.maximum(1, -(-(ends - starts) // PIECE))
+    last = np.cumsum(pieces)
+    number = np.arange(last[-1]) - np.repeat(last - pieces, pieces)
+    begin = np.repeat(starts, pieces) + number * PIECE
+    length = np.minimum(np.repeat(ends, pieces) - begin, PIECE)
+    upto = np.append(0, np.cumsum(length))
+    sums = np.empty(len(begin), np.uint64)
     i = 0
-    while i < len(out):
-        begin = int(starts[i])
-        j = max(i + 1, int(np.searchsorted(ends, begin + (1 << 20), "right")))
-        sums = prefix_hash(data[begin : ends[j - 1]])
-        out[i:j] = span_hash(sums, starts[i:j] - begin, ends[i:j] - begin)
+    while i < len(begin):
+        j = max(i + 1, int(np.searchsorted(upto, upto[i] + (1 << 18), "right")) - 1)
+        own = length[i:j]
+        place = np.arange(upto[j] - upto[i]) - np.repeat(upto[i:j] - upto[i], own)
+        parts = np.zeros(len(place) + 1, np.uint64)
+        np.cumsum(_KEYS[place] * (data[place + np.repeat(begin[i:j], own)] + np.uint64(1)), out=parts[1:])
+        sums[i:j] = np.diff(parts[upto[i : j + 1] - upto[i]])
         i = j
-    return out
+    if len(begin) == len(starts):
+        return mix(sums)
+    parts = np.append(np.uint64(0), np.cumsum(mix(sums + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))))
+    return np.where(pieces == 1, mix(sums[last - 1]), mix(np.diff(parts[np.append(0, last)])))
 
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:

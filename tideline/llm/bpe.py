@@ -23,7 +23,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tideline.llm.arrays import Texts, hash_spans, slices
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_MOST = 2_000_000  # stretches a worker remembers before it starts afresh, to bound its memory
+KNOWN_MOST = 500_000  # stretches a task remembers before it starts afresh, to bound its memory
+SLICE = 2 << 20  # bytes of text encoded at once
 
 _STARTS_WORD = np.ones(256, bool)
 _STARTS_WORD[:0x21] = False
@@ -124,12 +125,6 @@ def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
-@lru_cache(maxsize=1)
-def encoder(content: bytes) -> Encoder:
-    """The worker's encoder; later tasks of the same worker go on with its table."""
-    return Encoder(vocabulary(content))
-
-
 def spread(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The given spans of ``values`` end to end."""
     total = np.cumsum(lengths)
@@ -137,7 +132,7 @@ def spread(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 class Table:
-    """The tokens of every stretch of text met so far, found by the stretch's hash."""
+    """The tokens of every stretch of text that a task has met so far, found by the stretch's hash."""
 
     def __init__(self):
         self.forget()
@@ -209,8 +204,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, column: str = "text") -> Data
     docs = docs.drop("n_tokens", "token_ids")
 
     def run(batches):
-        own = encoder(content)
-        for texts in slices(batches, column):
+        own = Encoder(vocabulary(content))
+        for texts in slices(batches, column, SLICE):
             ids, offsets = own.encode(texts)
             columns = [*texts.rows.columns, pa.array(np.diff(offsets)), _binary(ids.astype("<u4").view(np.uint8), offsets * 4)]
             yield pa.RecordBatch.from_arrays(columns, [*texts.rows.schema.names, "n_tokens", "token_ids"])

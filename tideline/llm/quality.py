@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tideline.llm.arrays import Texts, Words, covered, find_words, hash_spans, slices, window_hashes, word_hashes
-from tideline.llm.bpe import Table
+from tideline.llm.bpe import SLICE, Table
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
@@ -43,8 +43,7 @@ class Pieces(Table):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.is_byte = np.array([self.model.is_byte(i) or self.model.is_unknown(i) for i in range(self.model.get_piece_size())])
+        self.model, self.is_byte = pieces(model)
 
     def tokens(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = self.model.encode([s.decode("utf-8", "replace") for s in stretches], num_threads=1)
@@ -52,8 +51,10 @@ class Pieces(Table):
 
 
 @lru_cache(maxsize=1)
-def pieces(model: bytes) -> Pieces:
-    return Pieces(model)
+def pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
+    """The vocabulary, and which of its pieces are single bytes."""
+    words = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return words, np.array([words.is_byte(i) or words.is_unknown(i) for i in range(words.get_piece_size())])
 
 
 def _sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -100,8 +101,8 @@ def measure_quality(docs: DataFrame, model_file: str) -> DataFrame:
     docs = docs.drop(*COUNTS, *MEASURES)
 
     def run(batches):
-        table = pieces(model)
-        for texts in slices(batches):
+        table = Pieces(model)
+        for texts in slices(batches, most=SLICE):
             words = find_words(texts)
             ids, counts = table.look_up(texts.data, words.starts, words.ends)
             tokens = np.append(0, np.cumsum(counts))[words.first]
