@@ -146,6 +146,11 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return mix(out[at]), at
 
 
+def sum_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[offsets])
+
+
 def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n`` positions lie in at least one span."""
     change = np.zeros(n + 1, np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tideline.llm.arrays import Texts, Words, covered, find_words, hash_spans, slices, window_hashes, word_hashes
+from tideline.llm.arrays import Texts, Words, covered, find_words, hash_spans, slices, sum_within, window_hashes, word_hashes
 from tideline.llm.bpe import SLICE, Table
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -57,11 +57,6 @@ def pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarr
     return words, np.array([words.is_byte(i) or words.is_unknown(i) for i in range(words.get_piece_size())])
 
 
-def _sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of the values of each text."""
-    return np.diff(np.append(0, np.cumsum(values))[offsets])
-
-
 def repeated_lines(texts: Texts, words: Words) -> np.ndarray:
     """Per text, the lines with a word that equal an earlier line of it."""
     breaks = np.flatnonzero(texts.data == 0x0A)
@@ -86,7 +81,7 @@ def repeated_words(hashes: np.ndarray, words: Words) -> np.ndarray:
     twice = np.zeros(len(order), bool)
     twice[order[1:][again]] = True
     twice[order[:-1][again]] = True
-    return _sum(covered(len(words.starts), at[twice], at[twice] + REPEAT_WINDOW), words.first)
+    return sum_within(covered(len(words.starts), at[twice], at[twice] + REPEAT_WINDOW), words.first)
 
 
 def measure_quality(docs: DataFrame, model_file: str) -> DataFrame:
@@ -109,7 +104,7 @@ def measure_quality(docs: DataFrame, model_file: str) -> DataFrame:
             n_tokens = np.diff(tokens)
             inside = (texts.data & 0xC0) != 0x80
             chars = np.append(0, np.cumsum(inside, dtype=np.int64))
-            word_chars = _sum(chars[words.ends] - chars[words.starts], words.first)
+            word_chars = sum_within(chars[words.ends] - chars[words.starts], words.first)
             own = np.repeat(np.arange(len(texts), dtype=np.int64), n_tokens)
             kinds, seen = np.unique(own << 32 | ids, return_counts=True)
             of = kinds >> 32
@@ -120,7 +115,7 @@ def measure_quality(docs: DataFrame, model_file: str) -> DataFrame:
             again = np.zeros(len(hashes), bool)
             again[1:] = hashes[1:] == hashes[:-1]
             again[words.first[:-1][words.counts > 0]] = False
-            found = (words.counts, word_chars, _sum(SYMBOLS[texts.data], texts.offsets), repeated_lines(texts, words), repeated_words(hashes, words), n_tokens, word_chars / some, _sum(table.is_byte[ids], tokens) / some, entropy, _sum(again, words.first) / np.maximum(words.counts, 1))
+            found = (words.counts, word_chars, sum_within(SYMBOLS[texts.data], texts.offsets), repeated_lines(texts, words), repeated_words(hashes, words), n_tokens, word_chars / some, sum_within(table.is_byte[ids], tokens) / some, entropy, sum_within(again, words.first) / np.maximum(words.counts, 1))
             yield pa.RecordBatch.from_arrays([*texts.rows.columns, *map(pa.array, found)], [*texts.rows.schema.names, *COUNTS, *MEASURES])
 
     schema = StructType([*docs.schema, *(StructField(c, LongType()) for c in COUNTS), *(StructField(c, DoubleType()) for c in MEASURES)])

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.bpe import decode_ids, encode_texts
+from tideline.llm.exact_dedup import exact_duplicates
+from tideline.llm.filter_audit import audit_filters
 from tideline.llm.licences import find_licences
 from tideline.llm.mixing import mix_sources
 from tideline.llm.near_dedup import near_duplicates
@@ -94,3 +96,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector, the five other vectors with the largest inner product."""
     found = top_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language in every order of applying them, with the good and toxic documents lost."""
+    return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and which row of it stays."""
+    found = exact_duplicates(table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
