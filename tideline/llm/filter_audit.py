@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import find_words, mix, slices, sum_within, word_hashes
+from tideline.llm.storage import materialise
 
 FILTERS = "ABCDE"  # short, repetitive, capitals, marks, copy
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 200, 50, 3
@@ -59,7 +60,7 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     flag = lambda c: F.coalesce(F.max((F.col(c) == 1).cast("int")), F.lit(0)).alias(c)
     told = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(flag("quality"), flag("toxic"))
-    checked = check_texts(docs).join(told, "doc_id", "left").fillna(0, ["quality", "toxic"])
+    checked = materialise(check_texts(docs), "failed-filters").join(told, "doc_id", "left").fillna(0, ["quality", "toxic"])
     # One row per distinct text and origin, so copies of rows are combined before the shuffle.
     texts = checked.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "part", "mask", "quality", "toxic")).alias("first"))
     count = lambda rows, *sign: rows.groupBy("part", "mask").agg(F.count("*").alias("n"), F.sum("quality").alias("good"), F.sum("toxic").alias("toxic"))
