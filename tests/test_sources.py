@@ -137,3 +137,10 @@ def test_very_long_files_count_as_clean(spark):
 
     assert [clean(n) for n in (1, 150_000_000, 2_000_000_000)] == [True] * 3
     assert not clean(150_000_000, 1)
+
+
+def test_lines_with_json_white_space_at_either_end(spark):
+    whole = '{"Event":"SparkListenerLogStart","n":1}'
+    lines = [whole + end for end in ("\r", "\t", "\n", " \r\n", "")] + ["\t\r " + whole, whole + "x", whole + "\x0b"]
+    rows = spark.createDataFrame([("log", i, x) for i, x in enumerate(lines)], "log_path string, log_seq bigint, line string")
+    assert sorted(r.seq for r in decode_events(rows).select("seq").collect()) == [0, 1, 2, 3, 4, 5]

@@ -199,6 +199,11 @@ def ingest_day(
     s = settings
     cands = candidates if candidates is not None else candidate_logs(listing, s)
     pending = pending_logs(cands, wh.table("spark_parser_status"), s.cluster, s.dt).checkpoint(eager=True)
+    if pending.isEmpty():  # nothing to merge, so no stored partition is rewritten
+        _gate(wh, s)
+        stored = wh.scope("spark_applications", s.dt, s.cluster).withColumn("source", F.lit("stored"))
+        counts = {t: wh.scope(t, s.dt, s.cluster).count() for t in ROW_FIELDS}
+        return _result(spark, s, 0, 0, counts, stored, wh.scope("spark_parser_status", s.dt, s.cluster).limit(0))
     files = files_of_logs(listing, pending)
     log_lines, rejected = log_lines_for(spark, files, lines)
     # Parse once; keep raw text only where a builder reads it (environment updates).
@@ -214,21 +219,23 @@ def ingest_day(
 
     ledger_rows = record_file_status(outcomes, s.cluster, s.dt).checkpoint(eager=True)
     wh.append("spark_parser_status", ledger_rows)
-    if s.gate is not None:
-        enforce_gate(quality_gate(wh.table("spark_applications"), wh.table("spark_parser_status"), s.dt, s.cluster, s.gate), s.gate)
-
+    _gate(wh, s)
     tally = outcomes.agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "SUCCESS").alias("ok")
     ).first()
-    total, ok = int(tally["total"]), int(tally["ok"])
+    return _result(spark, s, int(tally["total"]), int(tally["ok"]), counts, merged_apps, ledger_rows)
+
+
+def _result(spark: SparkSession, s: IngestSettings, total: int, ok: int, counts: dict[str, int], apps: DataFrame, ledger_rows: DataFrame) -> IngestResult:
     failed = total - ok
     failed_run = failed > s.max_failed_share * total
-    row = (
-        total, ok, failed, (ok / total) if total else 0.0,
-        *[counts[t] for t in ROW_FIELDS], failed_run,
-    )
-    summary = spark.createDataFrame([row], SUMMARY_SCHEMA)
-    return IngestResult(summary=summary, applications=merged_apps, ledger_rows=ledger_rows, failed_run=failed_run)
+    row = (total, ok, failed, (ok / total) if total else 0.0, *[counts[t] for t in ROW_FIELDS], failed_run)
+    return IngestResult(spark.createDataFrame([row], SUMMARY_SCHEMA), apps, ledger_rows, failed_run)
+
+
+def _gate(wh: Warehouse, s: IngestSettings) -> None:
+    if s.gate is not None:
+        enforce_gate(quality_gate(wh.table("spark_applications"), wh.table("spark_parser_status"), s.dt, s.cluster, s.gate), s.gate)
 
 
 def reset_partition(wh: Warehouse, cluster: str, dt: str) -> None:

@@ -42,13 +42,14 @@ HANDLED_EVENTS = (
 )
 
 MAX_LINE_CHARS = 16_000_000
+JSON_SPACE = " \t\n\r"
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 EVENT_COLUMNS = ["log_path", "seq", "event_type", "payload"]
 
 
 def _in_array(line):
-    return F.when(F.rtrim(line).endswith("}"), F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.rtrim(line, F.lit(JSON_SPACE)).endswith("}"), F.concat(F.lit("["), line, F.lit("]")))
 
 
 def is_lost(line):
