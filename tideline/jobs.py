@@ -19,7 +19,8 @@ from tideline.operators import sql as S
 from tideline.operators import stages as G
 from tideline.operators import tasks as K
 from tideline.operators.events import EVENT_COLUMNS, decode_events
-from tideline.plans import approx, quality, reports, runbook, views
+from tideline.plans import approx, capacity, lineage, quality, reports, runbook, trends, views
+from tideline.sources import archives
 from tideline.sources import listing as L
 from tideline.sources import tables as T
 from tideline.sources.codecs import compressed_log_report
@@ -411,3 +412,26 @@ def stream_skewed_stage_alerts(spark, root, min_skew=10.0, out_root: str | None
     """Run the continuous ingest over the lines available now; returns the skew alerts it emitted."""
     out = out_root or scratch_path(spark, "stream")
     return run_until_caught_up(spark, _line_stream(spark, root), out, min_skew).alerts()
+
+
+# Capacity, trends and lineage
+
+
+def recover_archived_logs(spark, root):
+    return archives.recover_archived_logs(_t(spark, root, "archived_logs"))
+
+
+def cluster_core_load(spark, root):
+    return capacity.cluster_core_load(_t(spark, root, "spark_executors"), _t(spark, root, "spark_applications"))
+
+
+def recurring_app_drift(spark, root):
+    return trends.recurring_app_drift(_t(spark, root, "spark_applications"))
+
+
+def ingest_lag(spark, root):
+    return trends.ingest_lag(T.log_files(spark, root), _t(spark, root, "spark_parser_status"))
+
+
+def sql_table_usage(spark, root):
+    return lineage.sql_table_usage(_t(spark, root, "spark_sql_executions"))
