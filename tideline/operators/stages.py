@@ -54,6 +54,8 @@ ACCUMULATOR_IO = [
     ("shuffle_write_records", ["shuffle.write.recordsWritten"]),
 ]
 
+DEALS = 16  # tasks that share the samples of one stage attempt
+
 
 def _zero() -> Column:
     return F.lit(0).cast("bigint")
@@ -169,9 +171,20 @@ def _stats_select(prefix_cols: list[str]) -> list[Column]:
     ]
 
 
+def with_completion(samples: DataFrame, completions: DataFrame) -> DataFrame:
+    """``samples`` with ``completed_seq`` of their attempt.
+
+    The samples of an attempt are dealt over ``DEALS`` tasks, each of which gets its completion, so a stage with very many
+    tasks is not gathered in one.  A following aggregation by attempt then combines values on each side before it shuffles.
+    """
+    dealt = samples.withColumn("_deal", F.pmod("seq", F.lit(DEALS)).cast("int"))
+    copied = completions.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    return dealt.join(copied, ["log_path", "stage_id", "stage_attempt", "_deal"], "left").drop("_deal")
+
+
 def _attempt_stats(samples: DataFrame, completions: DataFrame) -> DataFrame:
     keys = ["log_path", "stage_id", "stage_attempt"]
-    joined = samples.join(completions, keys, "left")
+    joined = with_completion(samples, completions)
     counted = F.col("completed_seq").isNull() | (F.col("seq") < F.col("completed_seq"))
     aggs, d, b = _stats_aggregates(counted)
     return joined.withColumn("_d", d).withColumn("_b", b).groupBy(*keys).agg(*aggs)

@@ -12,8 +12,8 @@ Scale notes
   file and task.  A file whose statistics equal those of ``1..N`` is clean: its
   position is its line number and its text is never shuffled.
 * A file loaded twice drops its repeats by ``(file, line)``, which spreads it
-  over tasks; only a file with missing numbers goes through one window per
-  file that renumbers it.
+  over tasks; a file with missing numbers is renumbered range by range, with a
+  running sum of the ranges' line counts.
 * The per-log numbering is ``offset(file) + position``; offsets come from the
   per-file statistics, so no task ever holds a whole log and one huge log is
   spread over as many tasks as its splits.
@@ -34,6 +34,7 @@ _WIDE = "decimal(38,0)"
 # The per-file table (a path, a log path and three numbers per file, about 250 bytes) is
 # broadcast to the line scan only up to this many files (~125 MB); beyond it the join shuffles.
 MAX_BROADCAST_FILES = 500_000
+RANGE_LINES = 100_000  # line numbers handled together in a file with gaps
 SPLIT_BYTES = 128 << 20  # a scan of this much per core has enough splits
 
 
@@ -101,6 +102,20 @@ def _with_log(files: DataFrame, logs: DataFrame | None) -> DataFrame:
     return files.join(named, "file_path", "left").withColumn("log_path", F.coalesce("_log", own)).drop("_log")
 
 
+def _number_by_ranges(lines: DataFrame) -> DataFrame:
+    """``lines`` of files with missing line numbers, with ``_pos``, their place among the file's lines.
+
+    A line's place is the number of lines in earlier ranges of ``RANGE_LINES`` numbers plus its place in its own range, so
+    one long file spreads over as many tasks as it has ranges.
+    """
+    ranged = lines.withColumn("_range", F.floor(F.col("line_no") / RANGE_LINES))
+    sizes = ranged.groupBy("file_path", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("file_path").orderBy("_range")) - F.col("_n")
+    starts = sizes.select("file_path", "_range", earlier.alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("file_path", "_range").orderBy("line_no"))
+    return ranged.withColumn("_pos", place).join(starts, ["file_path", "_range"]).withColumn("_pos", F.col("_earlier") + F.col("_pos")).drop("_range", "_earlier")
+
+
 def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_partitions: int | None = None, logs: DataFrame | None = None) -> DataFrame:
     """One row per distinct ``(file_path, line_no)``, tagged with its log and numbered within it.
 
@@ -136,14 +151,7 @@ def read_log_lines(lines: DataFrame, listing: DataFrame | None = None, min_parti
         .dropDuplicates(["file_path", "line_no"])
         .withColumn("_pos", F.col("line_no"))
     )
-    w = Window.partitionBy("file_path").orderBy("line_no")
-    gappy = (
-        tagged.filter(~F.col("_clean") & ~F.col("_gapless"))
-        .withColumn("_prev", F.lag("line_no").over(w))
-        .withColumn("_pos", F.dense_rank().over(w).cast("bigint"))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
-        .drop("_prev")
-    )
+    gappy = _number_by_ranges(tagged.filter(~F.col("_clean") & ~F.col("_gapless")).dropDuplicates(["file_path", "line_no"]))
     return (
         clean.unionByName(repeated)
         .unionByName(gappy)
