@@ -8,6 +8,7 @@ are the ones a daily operator uses; every job returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.functions import paths as P
 from tideline.ingest.daily import files_of_logs
@@ -19,12 +20,12 @@ from tideline.operators import sql as S
 from tideline.operators import stages as G
 from tideline.operators import tasks as K
 from tideline.operators.events import EVENT_COLUMNS, decode_events
-from tideline.plans import approx, capacity, lineage, quality, reports, runbook, trends, views
+from tideline.plans import approx, capacity, failures, lineage, quality, reports, runbook, trends, views
 from tideline.sources import archives
 from tideline.sources import listing as L
 from tideline.sources import tables as T
 from tideline.sources.codecs import compressed_log_report
-from tideline.session import scratch_path
+from tideline.session import ensure_checkpoint_dir, scratch_path
 from tideline.sources.lines import read_log_lines
 from tideline.streaming.logstream import line_stream, run_until_caught_up
 
@@ -435,3 +436,42 @@ def ingest_lag(spark, root):
 
 def sql_table_usage(spark, root):
     return lineage.sql_table_usage(_t(spark, root, "spark_sql_executions"))
+
+
+def sql_cost_by_pattern(spark, root):
+    return lineage.sql_cost_by_pattern(_t(spark, root, "spark_sql_executions"))
+
+
+def downstream_tables(spark, root):
+    return lineage.downstream_tables(_t(spark, root, "spark_sql_executions"))
+
+
+def _decoded_once(spark, root, types):
+    """Events of the given types without their text, stored so that several tables can be built from one decoding."""
+    ensure_checkpoint_dir(spark)
+    return events(spark, root, types).withColumn("payload", F.lit(None).cast("string")).checkpoint(eager=True)
+
+
+def app_core_utilization(spark, root):
+    ev = _decoded_once(spark, root, ["ApplicationStart", "ApplicationEnd", "ExecutorAdded", "ExecutorRemoved", "BlockManagerAdded", "TaskEnd"])
+    ids = _ids(ev)
+    return capacity.app_core_utilization(A.app_identity(ev), X.build_executors(ev, ids), K.build_tasks(ev, ids))
+
+
+def task_failure_causes(spark, root):
+    ev = events(spark, root, ["ApplicationStart", "TaskEnd"])
+    return failures.task_failure_causes(K.build_tasks(ev, _ids(ev), cause=failures.task_end_cause()))
+
+
+def stage_retry_cost(spark, root):
+    ev = events(spark, root, ["ApplicationStart", "StageSubmitted", "StageCompleted", "TaskEnd"])
+    ids = _ids(ev)
+    return failures.stage_retry_cost(failures.stage_attempts(ev, K.build_tasks(ev, ids)), ids)
+
+
+def explain_failed_jobs(spark, root):
+    ev = _decoded_once(spark, root, None)
+    ids = _ids(ev)
+    tasks = K.build_tasks(ev, ids, cause=failures.task_end_cause())
+    stages = G.build_stages(ev, ids, J.map_stages_to_jobs(ev), G.task_samples(ev))
+    return failures.explain_failed_jobs(ev, J.build_jobs(ev, ids), stages, tasks, S.build_sql_executions(ev, ids), A.app_identity(ev).select("log_path", "app_id", "app_name"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.fields import get
@@ -17,8 +17,8 @@ TASK_COLUMNS = [
 ]
 
 
-def build_tasks(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """Executor, host, times, status, I/O, shuffle bytes and GC time per task end."""
+def build_tasks(events: DataFrame, ids: DataFrame, **more: Column) -> DataFrame:
+    """Executor, host, times, status, I/O, shuffle bytes and GC time per task end; ``more`` names further fields to read."""
     z = F.lit(0).cast("bigint")
 
     def metric(*keys: str):
@@ -50,8 +50,9 @@ def build_tasks(events: DataFrame, ids: DataFrame) -> DataFrame:
         ),
         metric("Shuffle Write Metrics", "Shuffle Bytes Written").alias("shuffle_write_bytes"),
         metric("JVM GC Time").alias("gc_time"),
+        *(value.alias(name) for name, value in more.items()),
     )
-    return attach_app_id(te, ids).select(*TASK_COLUMNS)
+    return attach_app_id(te, ids).select(*TASK_COLUMNS, *more)
 
 
 def executor_task_time(tasks: DataFrame) -> DataFrame:

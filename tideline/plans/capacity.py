@@ -61,3 +61,21 @@ def cluster_core_load(executors: DataFrame, apps: DataFrame) -> DataFrame:
     return held_levels(spans).join(holders, ["cluster_name", "hour"]).select(
         "cluster_name", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), (F.col("core_ms") / HOUR_MS).alias("core_hours"), "peak_cores", "app_count"
     )
+
+
+def app_core_utilization(apps: DataFrame, executors: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per log with executors: the core time they held against the time their tasks used.
+
+    An executor that was never removed holds its cores to the application's end, or without one to the last task's end.  ``apps`` has ``log_path``, ``app_id``,
+    ``app_name``, ``app_user`` and ``end_time``.
+    """
+    used = tasks.groupBy("log_path", "executor_id").agg(F.sum("duration_ms").alias("busy"), F.max("finish_time").alias("finished"))
+    last = used.groupBy("log_path").agg(F.max("finished").alias("last_finish"))
+    spans = executors.select("log_path", "executor_id", "add_time", "remove_time", "total_cores").join(used, ["log_path", "executor_id"], "left")
+    spans = spans.join(apps.select("log_path", "app_id", "app_name", "app_user", "end_time"), "log_path").join(last, "log_path", "left")
+    held = F.coalesce("remove_time", "end_time", "last_finish") - F.col("add_time")
+    logs = spans.groupBy("log_path", "app_id", "app_name", "app_user").agg(
+        F.coalesce(F.sum(F.when(held > 0, held * F.col("total_cores"))), F.lit(0)).alias("held_core_ms"), F.coalesce(F.sum("busy"), F.lit(0)).alias("busy_core_ms")
+    )
+    idle = F.col("held_core_ms") - F.col("busy_core_ms")
+    return logs.withColumn("utilization", F.try_divide("busy_core_ms", "held_core_ms")).withColumn("idle_core_hours", F.greatest(idle, F.lit(0)) / HOUR_MS)
