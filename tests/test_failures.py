@@ -89,3 +89,10 @@ def test_core_time(events):
     held = 2000 * 4 + 500 * 2
     assert found[LOG] == (held, 185, pytest.approx(185 / held), pytest.approx((held - 185) / 3_600_000))
     assert found[BARE] == (200, 150, 0.75, pytest.approx(50 / 3_600_000))
+
+
+def test_error_object_without_message_keeps_its_text(spark):
+    end = '{"Event":"x.SparkListenerSQLExecutionEnd","executionId":1,"sqlText":"select 1","error":{"z":1.5,"a":{"y":"ä","b":[1]}}}'
+    rows = spark.createDataFrame([("log", 1, end)], "log_path string, log_seq bigint, line string")
+    events = decode_events(rows)
+    assert build_sql_executions(events, app_ids(events)).first().error_message == '{"z":1.5,"a":{"y":"ä","b":[1]}}'

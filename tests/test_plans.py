@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tideline import jobs
+from tideline.plans import reports
 from tideline.sources import tables as T
 
 
@@ -74,3 +75,13 @@ def test_quality_gate_and_fail_fast(spark):
     assert enforce_gate(gate) is False
     with pytest.raises(QualityGateFailed):
         enforce_gate(gate, QualityRules(fail_fast=True))
+
+
+def test_invalid_time_apps_counts_all_and_samples_some(spark):
+    rows = [("c", "d", f"a{i}", 10, end, ms) for i, (end, ms) in enumerate([(9, 0), (None, 0), (None, -1), (11, -1), (10, 0), (12, 2), (5, None)])] + [("c", "other", "x", 10, 9, 0), ("o", "d", "x", 10, 9, 0)]
+    apps = spark.createDataFrame(rows, "cluster_name string, dt string, app_id string, start_time bigint, end_time bigint, duration_ms bigint")
+    every = reports.invalid_time_apps(apps, "d", "c", 10).collect()
+    assert sorted((r.app_id, r.invalid_count) for r in every) == [("a0", 4), ("a2", 4), ("a3", 4), ("a6", 4)]
+    some = reports.invalid_time_apps(apps, "d", "c", 2).collect()
+    assert len(some) == 2 and {tuple(r) for r in some} <= {tuple(r) for r in every}
+    assert reports.invalid_time_apps(apps, "none", "c", 2).collect() == []

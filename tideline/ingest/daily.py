@@ -206,10 +206,10 @@ def ingest_day(
         return _result(spark, s, 0, 0, counts, stored, wh.scope("spark_parser_status", s.dt, s.cluster).limit(0))
     files = files_of_logs(listing, pending)
     log_lines, rejected = log_lines_for(spark, files, lines)
-    # Parse once; keep raw text only where a builder reads it (environment updates).
+    # Parse once; keep raw text only where a builder reads it (environment updates, error objects).
     events = decode_events(log_lines)
     events = events.withColumn(
-        "payload", F.when(F.col("event_type") == "EnvironmentUpdate", F.col("payload"))
+        "payload", F.when(F.col("event_type").isin("EnvironmentUpdate", "SQLExecutionEnd"), F.col("payload"))
     ).checkpoint(eager=True)
     outcomes = log_outcomes(pending, log_lines, events, rejected).checkpoint(eager=True)
     events = events.join(outcomes.filter("status = 'SUCCESS'").select("log_path"), "log_path", "left_semi")

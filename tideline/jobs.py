@@ -28,6 +28,7 @@ from tideline.sources.codecs import compressed_log_report
 from tideline.session import ensure_checkpoint_dir, scratch_path
 from tideline.sources.lines import read_log_lines
 from tideline.streaming.logstream import line_stream, run_until_caught_up
+from tideline.warehouse import catalog
 
 DEFAULT_CLUSTER = "cluster1"
 REPORT_DT = "2024-06-05"
@@ -447,9 +448,9 @@ def downstream_tables(spark, root):
 
 
 def _decoded_once(spark, root, types):
-    """Events of the given types without their text, stored so that several tables can be built from one decoding."""
+    """Events of the given types without the text of most, stored so that several tables can be built from one decoding."""
     ensure_checkpoint_dir(spark)
-    return events(spark, root, types).withColumn("payload", F.lit(None).cast("string")).checkpoint(eager=True)
+    return events(spark, root, types).withColumn("payload", F.when(F.col("event_type") == "SQLExecutionEnd", F.col("payload"))).checkpoint(eager=True)
 
 
 def app_core_utilization(spark, root):
@@ -475,3 +476,15 @@ def explain_failed_jobs(spark, root):
     tasks = K.build_tasks(ev, ids, cause=failures.task_end_cause())
     stages = G.build_stages(ev, ids, J.map_stages_to_jobs(ev), G.task_samples(ev))
     return failures.explain_failed_jobs(ev, J.build_jobs(ev, ids), stages, tasks, S.build_sql_executions(ev, ids), A.app_identity(ev).select("log_path", "app_id", "app_name"))
+
+
+def create_warehouse(spark, root, database="meta", table_names=None, location=None):
+    """Create or open a warehouse, load the stored history into it once, and count the rows of its tables and views.
+
+    A new database lies at ``location``, or else in a new folder below the checkpoint folder; an existing one stays where it is.
+    """
+    if spark.catalog.databaseExists(database):
+        location = spark.catalog.getDatabase(database).locationUri
+    wh = catalog.create_warehouse(spark, database, location or scratch_path(spark, "warehouse"), table_names)
+    catalog.load_history(wh, lambda table: _t(spark, root, table))
+    return catalog.contents(wh)

@@ -59,11 +59,11 @@ def looks_like_sql(text: Column) -> Column:
 
 
 def error_text() -> Column:
-    """First non-empty error alias; an object gives its message, else its JSON text."""
+    """First non-empty error alias; an object gives its message, else its JSON text with keys in the order of the line."""
     parts = []
     for k in ERROR_KEYS:
         x = raw(k)
-        obj_msg = F.coalesce(nonempty(get("string", k, "message")), nonempty(get("string", k, "Message")), F.to_json(x))
+        obj_msg = F.coalesce(nonempty(get("string", k, "message")), nonempty(get("string", k, "Message")), F.get_json_object("payload", f"$.{k}"), F.to_json(x))
         parts.append(nonempty(F.when(kind(x) == "OBJECT", obj_msg).otherwise(x.cast("string"))))
     return F.coalesce(*parts)
 

@@ -11,7 +11,9 @@ replaces and a lost executor recomputes from the checkpoint, not from logs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,21 @@ from tideline.warehouse.schemas import FACT_TABLES, TABLE_SCHEMAS, columns
 
 PARTITION_COLUMNS = ("dt", "cluster_name")
 ROWS_PER_FILE = 100_000
+HISTORY = "tideline.history"  # table property: whether stored history is being loaded or has been
+
+# Short forms that may name a table to rename.
+SHORT_NAMES = {
+    "applications": "spark_applications",
+    "jobs": "spark_jobs",
+    "stages": "spark_stages",
+    "executors": "spark_executors",
+    "diagnosis": "spark_diagnosis",
+    "sql_executions": "spark_sql_executions",
+    "parser_status": "spark_parser_status",
+}
 
 VIEW_SQL = {
-    "v_daily_app_stats": """
+    "spark_daily_app_stats": """
         SELECT dt, cluster_name, COUNT(*) AS total_apps,
                COUNT_IF(status = 'FINISHED') AS finished_apps,
                COUNT_IF(status = 'FAILED') AS failed_apps,
@@ -33,15 +47,15 @@ VIEW_SQL = {
                PERCENTILE(duration_ms, 0.5) AS p50_duration_ms,
                PERCENTILE(duration_ms, 0.95) AS p95_duration_ms,
                MAX(duration_ms) AS max_duration_ms
-        FROM {db}.spark_applications GROUP BY dt, cluster_name""",
-    "v_skewed_stages": """
+        FROM {spark_applications} GROUP BY dt, cluster_name""",
+    "spark_skewed_stages": """
         SELECT dt, cluster_name, app_id, stage_id, stage_name, skew_factor, input_skew_factor,
                task_duration_max, task_duration_p50, num_tasks
-        FROM {db}.spark_stages WHERE skew_factor > 5""",
-    "v_long_running_apps": """
-        SELECT dt, cluster_name, app_id, app_name, app_user, duration_ms, duration_ms / 60000.0 AS duration_minutes,
+        FROM {spark_stages} WHERE skew_factor > 5""",
+    "spark_long_running_apps": """
+        SELECT dt, cluster_name, app_id, app_name, app_user, duration_ms, duration_ms / 60000D AS duration_minutes,
                status, executor_count, total_cores
-        FROM {db}.spark_applications WHERE duration_ms > 3600000""",
+        FROM {spark_applications} WHERE duration_ms > 3600000""",
 }
 
 
@@ -56,17 +70,24 @@ def data_columns(table: str) -> list[str]:
 
 @dataclass
 class Warehouse:
-    """A database of warehouse tables stored under ``root``."""
+    """A database of warehouse tables stored under ``root``.
+
+    ``names`` gives tables other names than this library's; everything below goes by the library's names and finds them.
+    """
 
     spark: SparkSession
     db: str
     root: str
+    names: dict[str, str] = field(default_factory=dict)
+
+    def own_name(self, table: str) -> str:
+        return self.names.get(table, table)
 
     def name(self, table: str) -> str:
-        return f"{self.db}.{table}"
+        return f"{self.db}.`{self.own_name(table)}`"
 
     def location(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        return f"{self.root.rstrip('/')}/{self.own_name(table)}"
 
     def table(self, table: str) -> DataFrame:
         """A table with its columns in the stored order."""
@@ -142,13 +163,20 @@ def write_tasks(wh: Warehouse, tasks: DataFrame, cluster: str | None = None, dt:
     wh.overwrite_partitions("spark_tasks", task_rows(tasks, cluster, dt).checkpoint(eager=True))
 
 
-def create_warehouse(spark: SparkSession, db: str, root: str) -> Warehouse:
+def create_warehouse(spark: SparkSession, db: str, root: str, names: dict[str, str] | None = None) -> Warehouse:
     """Create the database, the nine tables (external Parquet under ``root``) and the three views.
 
-    Existing tables are kept and their partitions recovered.
+    ``names`` renames tables, by this library's name or by its short form in ``SHORT_NAMES``.  Existing tables are kept and their
+    partitions recovered.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    wh = Warehouse(spark, db, root)
+    names = {SHORT_NAMES.get(key, key): name for key, name in (names or {}).items()}
+    if unknown := names.keys() - TABLE_SCHEMAS.keys():
+        raise ValueError(f"no such tables: {sorted(unknown)}")
+    wh = Warehouse(spark, db, root, names)
+    own = [*map(wh.own_name, TABLE_SCHEMAS), *VIEW_SQL]
+    if len({n.lower() for n in own}) < len(own):
+        raise ValueError("two tables or views would have one name")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}'")
     for table, schema in TABLE_SCHEMAS.items():
         data = ", ".join(f"`{c.strip().split(' ')[0]}` {c.strip().split(' ')[1]}" for c in schema.split(",")
                          if c.strip().split(" ")[0] not in PARTITION_COLUMNS)
@@ -160,6 +188,28 @@ def create_warehouse(spark: SparkSession, db: str, root: str) -> Warehouse:
         if path_exists(spark, wh.location(table)):
             spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
     for view, sql in VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql.format(db=db)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql.format(**{t: wh.name(t) for t in TABLE_SCHEMAS})}")
     return wh
 
+
+def load_history(wh: Warehouse, read: Callable[[str], DataFrame]) -> None:
+    """Fill the fact tables and the ledger with ``read(table)``, once.
+
+    A table's property records when its load has begun and ended.  A stopped load is done again; a finished one is not,
+    and a table that holds rows of another origin is left alone.
+    """
+    for table in (*FACT_TABLES, "spark_parser_status"):
+        state = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name(table)}").where(F.col("key") == HISTORY).first()
+        if state is None and not wh.table(table).isEmpty():
+            continue
+        if state is None or state["value"] != "loaded":
+            wh.spark.sql(f"ALTER TABLE {wh.name(table)} SET TBLPROPERTIES ('{HISTORY}' = 'loading')")
+            wh.overwrite_partitions(table, read(table))
+            wh.spark.sql(f"ALTER TABLE {wh.name(table)} SET TBLPROPERTIES ('{HISTORY}' = 'loaded')")
+
+
+def contents(wh: Warehouse) -> DataFrame:
+    """``(object_name, kind, row_count)`` of every table and view, read by its name."""
+    objects = [(wh.own_name(t), "table") for t in TABLE_SCHEMAS] + [(v, "view") for v in VIEW_SQL]
+    counts = [wh.spark.table(f"{wh.db}.`{name}`").agg(F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), F.count("*").alias("row_count")) for name, kind in objects]
+    return reduce(DataFrame.unionByName, counts)
