@@ -20,7 +20,8 @@ from tideline.operators import sql as S
 from tideline.operators import stages as G
 from tideline.operators import tasks as K
 from tideline.operators.events import EVENT_COLUMNS, decode_events
-from tideline.plans import approx, capacity, failures, lineage, quality, reports, runbook, trends, views
+from tideline.operators.facts import build_facts
+from tideline.plans import approx, audit, capacity, failures, lineage, quality, reports, runbook, trends, views
 from tideline.sources import archives
 from tideline.sources import listing as L
 from tideline.sources import tables as T
@@ -488,3 +489,17 @@ def create_warehouse(spark, root, database="meta", table_names=None, location=No
     wh = catalog.create_warehouse(spark, database, location or scratch_path(spark, "warehouse"), table_names)
     catalog.load_history(wh, lambda table: _t(spark, root, table))
     return catalog.contents(wh)
+
+
+def config_change_impact(spark, root):
+    return trends.config_change_impact(_t(spark, root, "spark_applications"), _t(spark, root, "spark_configs"))
+
+
+def audit_warehouse(spark, root):
+    ensure_checkpoint_dir(spark)
+    listing = T.log_files(spark, root)
+    files = files_of_logs(listing, L.logs_in_date_dirs(listing))
+    ev = decode_events(read_log_lines(T.event_lines(spark, root).join(files.select("file_path"), "file_path", "left_semi"), logs=files))
+    text = F.when(F.col("event_type") == "EnvironmentUpdate", F.col("payload"))
+    facts = build_facts(ev.withColumn("payload", text).checkpoint(eager=True))
+    return audit.audit_warehouse(facts, lambda table: _t(spark, root, table), _t(spark, root, "spark_parser_status"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import paths as P
@@ -89,3 +89,29 @@ def ingest_lag(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         F.percentile("lag", 0.95).alias("p95_lag_s"),
         F.max("lag").alias("max_lag_s"),
     )
+
+
+def config_change_impact(apps: DataFrame, configs: DataFrame) -> DataFrame:
+    """Settings that changed between one finished run of a recurring application and the next, beside both durations.
+
+    Of several stored rows of a run or a setting, the one written last counts.  Runs without any stored setting are passed over.
+    """
+    run = ["cluster_name", "dt", "app_id"]
+    value = F.max(F.struct("create_time", "config_value"))["config_value"].alias("value")
+    settings = configs.groupBy(*run, "config_key").agg(value)
+    latest = F.max(F.struct("create_time", "start_time", "duration_ms", "status", "app_name", "app_user")).alias("r")
+    runs = apps.groupBy(*run).agg(latest).select(*run, "r.app_name", "r.start_time", "r.duration_ms", "r.status")
+    runs = runs.where("status = 'FINISHED' AND app_name <> 'unknown'").join(settings.select(*run), run, "left_semi")
+
+    before = Window.partitionBy("cluster_name", "app_name").orderBy("start_time", "dt", "app_id")
+    previous = F.lag(F.struct("dt", "app_id", "duration_ms")).over(before).alias("previous")
+    pairs = runs.select(*run, "app_name", "duration_ms", previous).where("previous IS NOT NULL")
+    new = pairs.select(*run).join(settings, run).select(*run, "config_key", F.col("value").alias("new_value"), F.lit(None).cast("string").alias("old_value"))
+    of_previous = settings.select("cluster_name", F.struct("dt", "app_id").alias("of"), "config_key", F.col("value").alias("old_value"))
+    old = pairs.select(*run, F.struct("previous.dt", "previous.app_id").alias("of")).join(of_previous, ["cluster_name", "of"])
+    both = new.unionByName(old.select(*run, "config_key", F.lit(None).cast("string").alias("new_value"), "old_value"))
+    changed = both.groupBy(*run, "config_key").agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+    return changed.where("NOT (old_value <=> new_value)").join(pairs, run).select(
+        *run, "config_key", "app_name", "old_value", "new_value", "duration_ms", F.col("previous.dt").alias("previous_dt"),
+        F.col("previous.app_id").alias("previous_app_id"), F.col("previous.duration_ms").alias("previous_duration_ms"),
+    )

@@ -75,6 +75,15 @@ def logs_in_date_dir(listing: DataFrame, root: str, dt: str, fmt: str = "yyyy-MM
     return _group_logs(files, skip_inprogress)
 
 
+def logs_in_date_dirs(listing: DataFrame, skip_inprogress: bool = True) -> DataFrame:
+    """The logs of :func:`logs_in_date_dir` for all clusters and dates at once."""
+    place = F.split(P.relative_to_root(F.col("file_path")), "/")
+    files = listing.where(P.date_dir_of(F.col("file_path")).rlike(r"^\d{4}-\d{2}-\d{2}$")).withColumn("_depth", F.size(place) - 1).where("_depth <= 2")
+    files = files.withColumn("is_rolling", F.col("_depth") == 2)
+    files = files.withColumn("log_path", F.when(F.col("is_rolling"), P.parent_dir(F.col("file_path"))).otherwise(F.col("file_path")))
+    return _group_logs(files, skip_inprogress)
+
+
 def logs_by_mtime(listing: DataFrame, root: str, dt: str, tz: str = "UTC", skip_inprogress: bool = True) -> DataFrame:
     """Logs anywhere below ``root`` whose modification date in ``tz`` is ``dt``.
 
