@@ -15,7 +15,8 @@ from tideline.llm.bpe import encode_texts
 from tideline.llm.mixing import mix_sources
 from tideline.llm.near_dedup import near_duplicates
 from tideline.llm.quality import judge_quality
-from tideline.llm.secrets import find_secrets, redact
+from tideline.llm.secrets import find_secrets
+from tideline.llm.spans import redact
 from tideline.llm.storage import materialise
 
 SECRET_MARK = "[SECRET]"
@@ -55,8 +56,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them; one taken twice is two rows."""
-    taken = mix_sources(docs).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mix_sources(docs).select(F.inline(F.array_repeat(F.struct(*docs.columns), F.col("copies"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

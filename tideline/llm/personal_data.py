@@ -15,8 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.spans import find_spans, with_kind
-from tideline.llm.storage import materialise
+from tideline.llm.spans import clear_of, find_spans, with_kind
+from tideline.llm.storage import materialise, unused_prefix
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -25,7 +25,7 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE_EMAIL = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]{2,64}\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[A-Za-z]{2,12}"
-LOOSE_PHONE = r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"
+LOOSE_PHONE = r"(?<![0-9A-Za-z+().,:/-])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,8}){1,4}+(?![0-9A-Za-z-])"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # What payment card numbers start with (networks by their first digits), common top-level domains,
@@ -33,6 +33,16 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
 DOMAINS = "(?i)(?:com|org|net|edu|gov|io|de|fr|es|uk|eu)$"
 ANNOUNCED = "(?i)(?:e-?mail|correo|courriel|mail|phone|tel|t[ée]l[ée]fono?|telefon|mobile|handy|call|fax|contact|kontakt|card|karte|carte|tarjeta|visa|mastercard)[^\\n]{0,12}$"
+# How card numbers are usually grouped, how phone numbers are usually written within the United States, France, Germany
+# and Spain, and which digits they begin with there.
+CARD_GROUPS = r"^[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$|^3[47][0-9]{2}([\x20-])[0-9]{6}\2[0-9]{5}$"
+PHONE_GROUPS = (
+    r"^\([0-9]{3}\)\x20[0-9]{3}-[0-9]{4}$|^[0-9]{3}-[0-9]{3}-[0-9]{4}$"
+    r"|^0[0-9](?:([\x20.])[0-9]{2})(?:\1[0-9]{2}){3}$"
+    r"|^\(?0[0-9]{2,4}\)?[\x20/-][0-9]{5,8}$"
+    r"|^[0-9]{3}\x20[0-9]{3}\x20[0-9]{3}$|^[0-9]{3}(?:\x20[0-9]{2}){3}$"
+)
+AREAS = "^(?:[2-9][0-9]{2}[2-9][0-9]{6}|0[1-79][0-9]{8}|0(?:1[5-7]|[2-9][0-9])[0-9]{6,8}|[67][0-9]{8}|[89][1-8][0-9]{7})$"
 CONTEXT = 30
 PRIOR = 0.2
 
@@ -53,12 +63,11 @@ def _luhn_part(digit: Column, place: Column) -> Column:
     return F.when(place % 2 == 1, digit).otherwise(F.when(double > 9, double - 9).otherwise(double))
 
 
-def _votes(text: Column, spans: Column, kind: int, shape: Column | None, listed) -> Column:
+def _votes(spans: Column, kind: int, shape, listed) -> Column:
     """Candidates as ``(kind, start, end, match, votes)``; ``votes`` has 1, 0 or -1 for each labeler."""
 
     def one(s: Column) -> Column:
-        ahead = F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
-        context = F.when(ahead.rlike(ANNOUNCED), 1).when(ahead.rlike("[0-9]\\W*$"), -1).otherwise(0)
+        context = F.when(s["ahead"].rlike(ANNOUNCED), 1).when(s["ahead"].rlike("[0-9]\\W*$"), -1).otherwise(0)
         return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), F.array(shape(s["match"]), listed(s["match"]), context).alias("votes"))
 
     return F.transform(spans, one)
@@ -108,10 +117,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` has the well-formed spans, ``spans`` also the candidates that the fitted classifier accepts and that overlap
     no base span.  Null and empty texts have none.  Repeated rows stay and are judged alike.  Existing columns of
-    these names are replaced.  The labelers are fitted to counts of at most 108 vote patterns over all documents.
+    these names are replaced.  The labelers are fitted to counts of at most 27 vote patterns over all documents.
     """
     text = F.col("text")
-    cards = find_spans(text, CARD)
+    cards = find_spans(text, CARD, ahead=CONTEXT)
     length = lambda s: F.length(_digits(s["match"]))
     card = F.filter(cards, lambda s: length(s).between(13, 19))
     base = (
@@ -122,18 +131,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     yes_no = lambda condition: F.when(condition, 1).otherwise(-1)
     loose = (
-        _votes(text, find_spans(text, LOOSE_EMAIL, text.contains("at")), 0, lambda m: F.lit(0), lambda m: yes_no(m.rlike(DOMAINS))),
-        _votes(text, F.filter(card, lambda s: ~passes_luhn(s["match"])), 2, lambda m: F.lit(-1), lambda m: yes_no(_digits(m).rlike(ISSUERS))),
-        _votes(text, find_spans(text, LOOSE_PHONE, text.rlike("[0-9]{3}[\\x20.-][0-9]{4}")), 3, lambda m: yes_no(m.rlike(r"^\([0-9]{3}\)\x20|^[0-9]{3}-[0-9]{3}-")), lambda m: yes_no(_digits(m).rlike("^[2-9][0-9]{2}[2-9]"))),
+        _votes(find_spans(text, LOOSE_EMAIL, text.contains("at"), CONTEXT), 0, lambda m: F.when(m.rlike(r"[\[(]\x20?dot"), 1).otherwise(0), lambda m: yes_no(m.rlike(DOMAINS))),
+        _votes(F.filter(card, lambda s: ~passes_luhn(s["match"])), 2, lambda m: yes_no(m.rlike(CARD_GROUPS)), lambda m: yes_no(_digits(m).rlike(ISSUERS))),
+        _votes(F.filter(find_spans(text, LOOSE_PHONE, text.rlike("[0-9][\\x20./-][0-9]"), CONTEXT), lambda s: length(s).between(9, 12)), 3, lambda m: yes_no(m.rlike(PHONE_GROUPS)), lambda m: yes_no(_digits(m).rlike(AREAS))),
     )
     names = [c for c in docs.columns if c not in ("text", "base", "spans")]
-    found = materialise(docs.select(*names, F.concat(*(with_kind(s, k, i) for i, (k, s) in enumerate(zip(KINDS, base, strict=True)))).alias("base"), F.concat(*loose).alias("_loose")), "personal-data")
+    weak = unused_prefix(docs) + "loose"
+    found = materialise(docs.select(*names, F.concat(*(with_kind(s, k, i) for i, (k, s) in enumerate(zip(KINDS, base, strict=True)))).alias("base"), F.concat(*loose).alias(weak)), "personal-data")
 
-    counts = found.select(F.explode("_loose.votes").alias("votes")).groupBy("votes").count().collect()
+    counts = found.select(F.explode(F.col(weak)["votes"]).alias("votes")).groupBy("votes").count().collect()
     patterns = sorted((tuple(r["votes"]), r["count"]) for r in counts)
     weights = fit_classifier(patterns, fit_labelers(patterns)) if patterns else [0.0] * 4
     score = lambda s: F.lit(weights[0]) + sum((s["votes"][k] * w for k, w in enumerate(weights[1:])), F.lit(0.0))
-    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
-    more = F.filter("_loose", lambda s: (score(s) > 0) & free(s))
+    more = clear_of(F.filter(weak, lambda s: score(s) > 0), F.col("base"))
     more = F.transform(more, lambda s: F.struct(s["kind"].alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"), s["match"].alias("match")))
     return found.select(*names, "base", F.array_sort(F.concat("base", more)).alias("spans"))

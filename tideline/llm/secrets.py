@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.spans import find_spans, with_kind
-from tideline.llm.storage import materialise
+from tideline.llm.spans import clear_of, find_spans, with_kind
+from tideline.llm.storage import materialise, unused_prefix
 
 KINDS = ("assign", "access", "hex", "linked")
 ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?"""
@@ -49,7 +49,7 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     parts = docs.where(hinted).select(key.alias("row"), F.length("text").alias("size"), complement.alias("near"), strong.alias("strong"), find_spans(text, WEAK).alias("weak")).where("size(near) > 0 AND size(weak) > 0")
     parts = materialise(parts.distinct(), "credential-parts")
     cell = lambda c: F.floor(F.col(c) / scope)
-    weak = parts.select("row", "size", "strong", F.inline("weak")).where(~F.exists("strong", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+    weak = parts.select("row", "size", F.inline(clear_of(F.col("weak"), F.col("strong"))))
     weak = weak.select("row", "size", "start", "end", "match", F.explode(F.array_distinct(F.array(cell("start") - 1, cell("start"), cell("end"), cell("end") + 1))).alias("cell"))
     near = parts.select("row", "size", F.explode("near").alias("n")).select("row", "size", F.col("n.start").alias("from"), F.col("n.end").alias("to"))
     near = near.select("row", "size", "from", "to", F.explode(F.sequence(cell("from"), cell("to"))).alias("cell")).distinct()
@@ -57,20 +57,9 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     linked = both.select("row", "size", F.struct(F.lit(3).alias("order"), "start", "end", F.lit("linked").alias("kind"), "match").alias("span")).distinct()
     linked = materialise(linked.groupBy("row", "size").agg(F.collect_list("span").alias("linked")), "linked-credentials")
 
-    names = [c for c in docs.columns if c != "secrets"]
-    found = docs.select(*names, strong.alias("_strong"), key.alias("_row"), F.length("text").alias("_size"))
-    found = found.join(linked.select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("linked").alias("_linked")), ["_row", "_size"], "left")
-    every = F.when(F.col("_linked").isNull(), F.col("_strong")).otherwise(F.array_sort(F.concat("_strong", "_linked"), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["order"] - b["order"])))
+    names, own = [c for c in docs.columns if c != "secrets"], unused_prefix(docs)
+    row, size, some, more = (own + c for c in ("row", "size", "strong", "linked"))
+    found = docs.select(*names, strong.alias(some), key.alias(row), F.length("text").alias(size))
+    found = found.join(linked.select(F.col("row").alias(row), F.col("size").alias(size), F.col("linked").alias(more)), [row, size], "left")
+    every = F.when(F.col(more).isNull(), F.col(some)).otherwise(F.array_sort(F.concat(some, more), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["order"] - b["order"])))
     return found.select(*names, every.alias("secrets"))
-
-
-def redact(text: Column, spans: Column, mark: str) -> Column:
-    """``text`` with every span (sorted by start) replaced by ``mark``; overlapping spans leave one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= acc["at"], F.concat(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], gap).alias("out"))
-
-    rest = F.aggregate(spans, start, step)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(rest["out"], F.substring(text, rest["at"] + 1, F.length(text))))

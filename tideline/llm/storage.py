@@ -28,6 +28,14 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_prefix(df: DataFrame) -> str:
+    """A start for names of helper columns that no column of ``df`` begins with."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``(doc_id, part, text)``: ``part`` tells apart rows that share an id but not their text.
 
