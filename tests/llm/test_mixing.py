@@ -38,6 +38,14 @@ def test_mix(spark):
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(2)).collect()))
 
 
+def test_columns_with_names_of_helpers(documents):
+    docs = documents([(i, "w " * (1 + i % 9)) for i in range(60)])
+    clashing = docs.selectExpr("*", "7 AS epochs", "0 AS cut", "9 AS last_key", "8 AS _key", "'s' AS _source", "5 AS _epochs", "6 AS key", "4 AS range")
+    found = mix_sources(clashing)
+    assert {tuple(r) for r in found.select("epochs", "cut", "last_key", "_key", "_source", "_epochs", "key", "range").collect()} == {(7, 0, 9, 8, "s", 5, 6, 4)}
+    assert sorted(found.select("doc_id", "copies").collect()) == sorted(mix_sources(docs).select("doc_id", "copies").collect())
+
+
 def test_empty_table(documents):
     assert mix_sources(documents([])).count() == 0
     assert [r.copies for r in mix_sources(documents([(1, None), (2, "")])).collect()] == [0, 0]

@@ -1,5 +1,6 @@
 import os
 import re
+import textwrap
 from collections import Counter
 
 from tideline.llm import licences
@@ -34,10 +35,35 @@ def test_counts_and_verdicts(documents):
 def test_licences(documents):
     named = licences.SENTENCES
     rows = [
-        (1, f"Some text.\n{named['mit-named']}\nMore text"), (2, named["bsd-grant"] + "\n" + named["bsd-source"].replace(", ", ",\n  ") + " " + named["bsd-binary"]), (3, named["bsd-grant"]),
-        (4, None), (5, ""), (6, "licence " * 30_000), (7, "no mark here\n" + named["ccbync-named"].upper() + "\n" + named["gpl3-named"]), (7, "Permission denied."),
+        (1, "Some text.\nReleased under the MIT License.\nMore text"), (2, named["bsd-grant"] + "\n" + named["bsd-source"].replace(", ", ",\n  ") + " " + named["bsd-binary"]), (3, named["bsd-grant"]),
+        (4, None), (5, ""), (6, "licence " * 30_000), (7, "no mark here\nLICENSED UNDER CC BY-NC 4.0.\nThis work is licensed under the GNU General Public License, version 3."), (7, "Permission denied."),
+        (8, "Distributed under GPLv3 or later"), (9, "// SPDX-License-Identifier: Apache-2.0\nint x;"), (10, "This project is available under the terms of the Creative Commons Attribution-ShareAlike 4.0 International License."),
+        (11, "The house was sold under the old licence. Permission is hereby granted to nobody."), (12, "x\n" * 30_000 + "license"),
     ]
     got = [(r.doc_id, r.licences) for r in licences.find_licences(documents(rows)).collect()]
-    assert sorted(got) == [(1, ["MIT"]), (2, ["BSD-2-Clause"]), (3, []), (4, []), (5, []), (6, []), (7, []), (7, ["CC-BY-NC-4.0", "GPL-3.0"])]
+    assert sorted(got) == [
+        (1, ["MIT"]), (2, ["BSD-2-Clause"]), (3, []), (4, []), (5, []), (6, []), (7, []), (7, ["CC-BY-NC-4.0", "GPL-3.0"]),
+        (8, ["GPL-3.0-or-later"]), (9, ["Apache-2.0"]), (10, ["CC-BY-SA-4.0"]), (11, []), (12, []),
+    ]
     assert licences.find_licences(documents([])).count() == 0
     assert all(re.search("|".join(licences.HINTS), sentence.lower()) for sentence in named.values())
+
+
+def test_every_rule_in_wrapped_comments_and_lists(documents):
+    """Each licence's sentences below a line without a mark, wrapped at every width and behind usual comment marks."""
+    rows, expected = [], {}
+    for k, (licence, rule) in enumerate(licences.RULES):
+        for width in (30, 57, 72, 500):
+            for leader in ("", "# ", " * ", "// ", "-- "):
+                numbered = [f"{n}. {licences.SENTENCES[s]}" if n and len(rule) > 2 else licences.SENTENCES[s] for n, s in enumerate(rule)]
+                lines = ["Copyright (c) 2020 Some Body", *(line for s in numbered for line in textwrap.wrap(s, width, break_on_hyphens=False))]
+                i = len(rows)
+                rows.append((i, PROSE + "\n" + "\n".join(leader + line for line in lines) + "\n" + leader.rstrip() + "\n" + PROSE))
+                expected[i] = [licence]
+    got = {r.doc_id: r.licences for r in licences.find_licences(documents(rows)).collect()}
+    assert {i: (got[i], rows[i][1]) for i in got if got[i] != expected[i]} == {}
+
+
+def test_names_of_holders_differ(documents):
+    text = " ".join(licences.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")).replace("the copyright holder", "the Example Institute, Inc.,")
+    assert licences.find_licences(documents([(1, text)])).first().licences == ["BSD-3-Clause"]

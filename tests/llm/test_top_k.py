@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tideline.llm import top_k
@@ -30,6 +31,25 @@ def test_equals_brute_force(spark, monkeypatch):
     assert got == brute_force(rows, 5)
 
 
+def test_the_bound_rules_candidates_out_in_the_first_block(monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = np.floor(rng.normal(0, 60, (96, 5_000)) * np.exp(-np.arange(96) / 12)[:, None])
+    queries, left, reach = rows[:, :20], [], top_k._may_reach
+
+    def counted(*args):
+        left.append(reach(*args))
+        return left[-1]
+
+    monkeypatch.setattr(top_k, "_may_reach", counted)
+    best = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in range(20)]
+    top_k._search(queries, np.arange(20), rows, np.arange(5_000), best, 5)
+    for q, (scores, ids) in enumerate(best):
+        exact = sorted((-int(s), i) for i, s in enumerate(queries[:, q] @ rows) if i != q)[:5]
+        assert list(zip((-scores).tolist(), ids.tolist(), strict=True)) == exact
+    per_query = [left[i : i + 5] for i in range(0, len(left), 5)]
+    assert np.mean([steps[1].sum() for steps in per_query]) < 500
+
+
 def test_large_numbers_few_rows_and_empty_table(spark):
     build = lambda rows: spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     rows = [(0, [3e6, 1.0]), (5, [3e6, 2.0]), (7, [3e6, 2.0])]

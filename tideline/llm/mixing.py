@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.storage import materialise
+from tideline.llm.storage import materialise, unused_prefix
 
 WORD = r"[^\x20\x09-\x0D]+"
 MARKS = "#*$%&|<>{}[]^~"
@@ -45,8 +45,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
 
 def _join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``source``, where null equals null; columns that ``left`` has are taken from it."""
-    right = right.select(F.col("source").alias("_source"), *(c for c in right.columns if c not in left.columns))
-    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+    same = unused_prefix(left) + "source"
+    right = right.select(F.col("source").alias(same), *(c for c in right.columns if c not in left.columns))
+    return left.join(right, F.col("source").eqNullSafe(F.col(same)), how).drop(same)
 
 
 def mix_sources(docs: DataFrame, quality: Column | None = None, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
@@ -77,7 +78,9 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: tuple[i
     plan = materialise(_join(targets, last, "left").select("source", "source_size", "target", "epochs", "cut", "last_key"), "mix")
 
     names = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    rows = _join(docs.select(*names, size.alias("size"), key.alias("_key")), plan)
-    earlier = F.floor((1 - F.exp(-F.col("_key"))) * ranges) < F.col("cut")
-    more = F.coalesce(earlier, F.lit(False)) | F.coalesce(F.col("_key") <= F.col("last_key"), F.lit(False))
-    return rows.select(*names, "size", "source_size", "target", (F.col("epochs") + more.cast("int")).cast("int").alias("copies"))
+    own = unused_prefix(docs)
+    plan = plan.select("source", "source_size", "target", *(F.col(c).alias(own + c) for c in ("epochs", "cut", "last_key")))
+    rows = _join(docs.select(*names, size.alias("size"), key.alias(own + "key")), plan)
+    earlier = F.floor((1 - F.exp(-F.col(own + "key"))) * ranges) < F.col(own + "cut")
+    more = F.coalesce(earlier, F.lit(False)) | F.coalesce(F.col(own + "key") <= F.col(own + "last_key"), F.lit(False))
+    return rows.select(*names, "size", "source_size", "target", (F.col(own + "epochs") + more.cast("int")).cast("int").alias("copies"))

@@ -3,7 +3,8 @@
 Queries and candidates are dealt into blocks, and every block of candidates meets every block of queries
 once.  Candidates lie dimension by dimension.  Their products with a query grow by some dimensions at a time, and
 what the remaining ones can add at most (the product of both remaining lengths) rules out candidates that can
-no longer reach the query's k-th best score.  Only the others are compacted and taken further.
+no longer reach the query's k-th best score.  Only the others are compacted and taken further.  The candidates that
+lead after the first dimensions are scored in full at once, so that the bound works from the first block on.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ def _matrix(vectors: list, width: int, scale: int) -> np.ndarray:
     return out
 
 
+def _may_reach(floor: float, total: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which candidates can still reach ``floor`` with what they have and ``most`` they can gain; rounding errs on their side."""
+    return total + most * (1 + 1e-9) + 1e-6 >= floor
+
+
 def _search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, best: list, k: int) -> None:
     """Bring each query's ``best`` (scores, ids) up to date with a block of candidates."""
     width = len(rows)
@@ -45,9 +51,12 @@ def _search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: n
             total, begin = np.zeros(len(at)), 0
             for end, rest in zip(ends, left, strict=True):
                 total += vector[begin:end] @ (rows[begin:end] if len(at) == rows.shape[1] else rows[begin:end, at])
+                if begin == 0 and end < width and len(at) > k:
+                    lead = at[np.argpartition(-total, k - 1)[:k]]
+                    floor = max(floor, (vector @ rows[:, lead]).min())
                 begin = end
                 if floor > -np.inf and end < width:
-                    alive = total + rest[at] * (np.sqrt((vector[end:] ** 2).sum()) * (1 + 1e-9)) + 1e-6 >= floor
+                    alive = _may_reach(floor, total, rest[at] * np.sqrt((vector[end:] ** 2).sum()))
                     at, total = at[alive], total[alive]
             total = total.astype(np.int64)
         else:
