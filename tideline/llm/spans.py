@@ -38,7 +38,8 @@ def find_spans(text: Column, pattern: str, hint: Column | None = None, ahead: in
     With ``ahead``, spans also have the field ``ahead``: up to so many characters before the match, which reach
     back to the start of the previous match at most.
     """
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = lambda m: F.arrays_zip(F.split(text, pattern, -1).alias("gap"), m.alias("match"))
     length = lambda match: F.coalesce(F.length(match), F.lit(0))
 
     def place(p: Column) -> Column:
@@ -50,9 +51,11 @@ def find_spans(text: Column, pattern: str, hint: Column | None = None, ahead: in
         ends = running(F.transform(p, lambda x: F.length(x["gap"]) + length(x["match"])), operator.add)
         return F.filter(bind(ends, lambda e: F.transform(p, lambda x, i: span(x, i, e))), lambda s: s["match"].isNotNull())
 
+    # Most texts have no match, and are not split then.
+    found = bind(matches, lambda m: F.when(F.size(m) > 0, bind(pairs(m), place)))
     some = text.isNotNull() if hint is None else text.isNotNull() & hint
     fields = "start:int,end:int,match:string" + (",ahead:string" if ahead else "")
-    return F.coalesce(F.when(some, bind(pairs, place)), F.expr(f"cast(array() as array<struct<{fields}>>)"))
+    return F.coalesce(F.when(some, found), F.expr(f"cast(array() as array<struct<{fields}>>)"))
 
 
 def clear_of(spans: Column, taken: Column) -> Column:
