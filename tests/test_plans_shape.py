@@ -27,3 +27,8 @@ def test_report_scans_push_scope_and_prune_columns(spark, data_dir):
 def test_type_hint_reaches_the_line_scan(spark, data_dir):
     plan = _plan(jobs.map_stages_to_jobs(spark, f"{data_dir}/sf0.001"))
     assert "Contains(line,JobStart)" in plan
+
+
+def test_applications_read_the_log_text_once(spark, data_dir):
+    plan = _plan(jobs.build_applications(spark, f"{data_dir}/sf0.001"))
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan

@@ -96,7 +96,10 @@ def decode_events_job(spark, root):
 
 
 def build_applications(spark, root):
-    ev = events(spark, root)
+    """Applications from one decoding of the logs: of other events than the used ones, only that they exist is stored."""
+    ensure_checkpoint_dir(spark)
+    used = F.col("event_type").isin("LogStart", "ApplicationStart", "ApplicationEnd", "JobStart", "JobEnd", "ExecutorAdded", "ExecutorRemoved", "BlockManagerAdded")
+    ev = events(spark, root).withColumn("payload", F.lit(None).cast("string")).withColumn("v", F.when(used, F.col("v"))).checkpoint(eager=True)
     ids = _ids(ev)
     return A.build_applications(ev, J.build_jobs(ev, ids), X.build_executors(ev, ids))
 
