@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tideline.llm import near_dedup
 from tideline.llm.components import connected_components
 from tideline.llm.near_dedup import BANDS, ROWS, _across, near_duplicates
 
@@ -70,6 +71,31 @@ def test_pair_meets_in_its_first_shared_band_though_sketches_agree_earlier(spark
     assert [(r.a, r.b) for r in _across(members, BANDS * ROWS).collect()] == [(1, 2)]
 
 
+def test_bucket_reports_no_more_pairs_than_join_its_members(spark):
+    count, sketch = 60, bytearray(BANDS * ROWS)
+    rows = [(1, 0, count, i, i, sketch, [1] + [1000 * i + k for k in range(1, BANDS)]) for i in range(1, count + 1)]
+    members = spark.createDataFrame(rows, "band bigint, place int, n bigint, doc_id bigint, part bigint, sketch binary, bands array<bigint>")
+    pairs = _across(members, BANDS * ROWS)
+    assert pairs.count() == count - 1
+    assert connected_components(pairs).where("component_id = 1").count() == count
+
+
+def test_clusters_compared_in_many_blocks_equal_brute_force(documents, monkeypatch):
+    for name, value in {"HUB_TURNS": 0, "BLOCK": 16, "SET_BLOCK": 8}.items():
+        monkeypatch.setattr(near_dedup, name, value)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(60):  # made-up copies of one text, most of them a little less than 0.8 similar to each other
+        copy = list(base)
+        for k in rng.sample(range(200), rng.choice([4, 12, 13])):
+            copy[k] = f"n{rng.randrange(10**6)}"
+        rows.append((i + 1, " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(rows), 2).collect()}
+    want = brute_force(rows, 2)
+    assert got == want and 1 < len({c for _, c, _ in want.values()}) < 60
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, k) for k in range(101, 400)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

@@ -7,17 +7,21 @@
    similarity 0.8 share no band with a probability of 2e-6, two of similarity 0.4 share one with 0.05.
 3. In every band bucket all members are compared with one of them, its hub.  Where the members then
    still belong to different components, those outside the hub's are compared with another hub.
-   What is left are pairs across components, which are compared by their sketches, in blocks
-   of bounded size.  A group of n copies so costs about n comparisons a turn, not n squared.
-4. A pair is first judged by its sketches (one byte of each minimum), then confirmed by the
-   exact overlap of the full sets.
+   A group of n copies so costs about n comparisons a turn, not n squared.  A pair is first judged
+   by its sketches (one byte of each minimum), then confirmed by the exact overlap of the full sets.
+4. What is left are pairs across components.  Their sketches only say which documents may belong
+   together; each such cluster then compares its full sets, in blocks of bounded size.  Both steps
+   report no more pairs than it takes to join their documents, so rows grow with documents, not with pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import LOWER, Texts, find_words, mix, slices, word_hashes
@@ -31,6 +35,7 @@ _SHIFT = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
 SKETCH_MARGIN = 0.06  # 3.6 standard deviations of the similarity estimated from 576 minima
 HUB_TURNS = 3  # hubs tried in a bucket before all its pairs across components are compared
 BLOCK = 4096  # bucket members compared at once; larger buckets are compared block by block
+SET_BLOCK, SET_SHINGLES = 1024, 1 << 21  # documents of a cluster, and shingles of theirs, on each side of a block of full sets
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -105,22 +110,43 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _confirm_in_blocks(size: int, percent: int):
-    """As :func:`_confirm`, for rows ``(block, a, b, text)``: the texts of a block, without ``b``, precede its pairs."""
-
-    def run(batches):
-        block, sets = None, {}
-        for texts in slices(batches):
-            keep = []
-            for at, a, b, own in zip(*(texts.rows.column(c).to_pylist() for c in ("block", "a", "b")), shingle_sets(texts, size), strict=True):
-                if at != block:
-                    block, sets = at, {}
-                if b is None:
-                    sets.setdefault(a, []).append(own)
-                keep.append(b is not None and any(_similar(x, y, percent) for x in sets[a] for y in sets[b]))
-            yield texts.rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
+def _joining(i: int, others: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Of ``others``, one of each label; from then on, all that bear one of these labels bear that of ``i``."""
+    joined, at = np.unique(label[others], return_index=True)
+    if len(joined):
+        label[np.isin(label, joined)] = label[i]
+    return others[at]
+
+
+def _pairs(ids: np.ndarray, found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    x = np.repeat(ids[[i for i, _ in found]], [len(j) for _, j in found])
+    y = ids[np.concatenate([j for _, j in found])]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+
+def _join_by_sets(rows: list[tuple], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join the parts of one block of ``(cluster, low, high, own, doc_id, part, set)``, the ``low`` side first."""
+    low, high = rows[0][1:3]
+    own, ids, part = (np.array([r[k] for r in rows]) for k in (3, 4, 5))
+    sizes = np.array([len(r[6]) for r in rows])
+    offsets = np.append(0, np.cumsum(sizes))
+    known, shingles = np.unique(np.concatenate([r[6] for r in rows]), return_inverse=True)
+    label = np.unique(part, return_inverse=True)[1]
+    side = int((own == low).sum())
+    mine, found = np.zeros(len(known), np.int32), []
+    for i in range(side):
+        j = i + 1 if low == high else side
+        if (label[j:] == label[i]).all():
+            continue
+        mine[shingles[offsets[i] : offsets[i + 1]]] = 1
+        both = np.add.reduceat(mine[shingles[offsets[j] :]], offsets[j:-1] - offsets[j])
+        mine[shingles[offsets[i] : offsets[i + 1]]] = 0
+        linked = 100 * both.astype(np.int64) >= percent * (sizes[i] + sizes[j:] - both)
+        others = _joining(i, j + np.flatnonzero(linked & (label[j:] != label[i])), label)
+        if len(others):
+            found.append((i, others))
+    if found:
+        yield _pairs(ids, found)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
@@ -136,44 +162,45 @@ def _likely(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
     return pairs.join(mine, "a").join(other, "b").select("a", "b", "mine", "theirs").mapInArrow(run, "a bigint, b bigint")
 
 
+def _dealt(members: DataFrame, blocks: Column, *columns: str) -> DataFrame:
+    """``members`` dealt to ``blocks`` sides, each met by every side including itself: adds ``low``, ``high`` and the row's ``own`` side."""
+    sides = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return sides.select(columns[0], F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", *columns[1:])
+
+
 def _across(members: DataFrame, least: int) -> DataFrame:
-    """Likely pairs ``(block, a, b)`` between different parts of a bucket, from ``members(band, place, n, doc_id, part, sketch, bands)``.
+    """Likely pairs ``(a, b)`` between different parts of a bucket, from ``members(band, place, n, doc_id, part, sketch, bands)``.
 
-    A pair is reported only in the first band that its two members share.  A block has pairs of at most
-    about half of ``BLOCK`` documents.
+    A pair counts only in the first band that its two members share.  Of a block's pairs, only those
+    are reported that join documents which the block's earlier ones have not joined.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "place", "doc_id", "part", "sketch", "bands")
+    dealt = _dealt(members, F.ceil(F.col("n") / BLOCK).cast("int"), "band", "place", "doc_id", "part", "sketch", "bands")
 
     def compare(rows: list[tuple]):
         low, high, place = rows[0][1], rows[0][2], rows[0][4]
         own, ids, part = (np.array([r[k] for r in rows]) for k in (3, 5, 6))
         sketch = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
         bands = np.stack([r[8] for r in rows])
+        label, found = np.arange(len(rows)), []
         for i in np.flatnonzero(own == low):
-            j = np.flatnonzero((own == high) & (part != part[i]) & (ids > ids[i] if low == high else True))
+            j = np.flatnonzero((own == high) & (part != part[i]) & (label != label[i]))
             j = j[(sketch[j] == sketch[i]).sum(axis=1) >= least]
-            j = j[(bands[j] == bands[i]).argmax(axis=1) == place]
+            j = _joining(i, j[(bands[j] == bands[i]).argmax(axis=1) == place], label)
             if len(j):
-                bucket = (pa.array(np.full(len(j), value)) for value in rows[0][:3])
-                yield pa.RecordBatch.from_arrays([*bucket, pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["band", "low", "high", "a", "b"])
+                found.append((i, j))
+        if found:
+            yield _pairs(ids, found)
 
-    def run(batches):
-        held = []
+    def rows_of(batches):
         for batch in batches:
             bands = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
-            for row in zip(*(c.to_pylist() for c in batch.columns[:-1]), bands, strict=True):
-                if held and held[0][:3] != row[:3]:
-                    yield from compare(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield from compare(held)
+            yield from zip(*(c.to_pylist() for c in batch.columns[:-1]), bands, strict=True)
 
-    found = dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(run, "band bigint, low bigint, high bigint, a bigint, b bigint")
-    quarter = lambda c: F.pmod(F.xxhash64(c, F.lit(1)), F.lit(4))
-    return found.select(F.xxhash64("band", "low", "high", quarter("a"), quarter("b")).alias("block"), "a", "b")
+    def run(batches):
+        for _, rows in groupby(rows_of(batches), lambda row: row[:3]):
+            yield from compare(list(rows))
+
+    return dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(run, "a bigint, b bigint")
 
 
 def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -185,16 +212,32 @@ def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialise(with_text.select("a", "b", "text", "other").mapInArrow(_confirm(size, percent), "a bigint, b bigint"), "links")
 
 
-def _links_in_blocks(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """As :func:`_links`, for pairs with a ``block``: a text travels once to each block that needs it, not once a pair."""
+def _links_in_clusters(likely: DataFrame, parts: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join the parts of documents which ``likely`` pairs connect, confirmed by the full sets.
+
+    All documents of such a cluster are compared with each other.  A text travels once for each side of its
+    cluster, and most clusters have one; ``sizes(doc_id, n_shingles)`` keeps a block's sets small.
+    """
     likely = materialise(likely, "likely-pairs")
     if likely.isEmpty():
-        return likely.select("a", "b")
-    needed = likely.select("block", "a").distinct().union(likely.select("block", "b").distinct()).distinct()
-    with_text = needed.join(texts.withColumnRenamed("doc_id", "a"), "a").select("block", "a", F.lit(None).cast("bigint").alias("b"), "text")
-    rows = with_text.unionByName(likely.withColumn("text", F.lit(None).cast("string")))
-    rows = rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first())
-    return materialise(rows.mapInArrow(_confirm_in_blocks(size, percent), "a bigint, b bigint"), "links")
+        return likely
+    clusters = materialise(connected_components(likely).select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster")), "clusters")
+    sides = F.ceil(F.greatest(F.count("*") / SET_BLOCK, F.sum("n_shingles") / SET_SHINGLES)).cast("int")
+    placed = clusters.join(clusters.join(sizes, "doc_id").groupBy("cluster").agg(sides.alias("sides")), "cluster").join(parts, "doc_id")
+    dealt = _dealt(placed.join(texts, "doc_id"), F.col("sides"), "cluster", "doc_id", "part", "text")
+
+    def rows_of(batches):
+        for texts in slices(batches):
+            for *row, own in zip(*(c.to_pylist() for c in texts.rows.columns[:-1]), shingle_sets(texts, size), strict=True):
+                if len(own):
+                    yield *row, own
+
+    def run(batches):
+        for _, rows in groupby(rows_of(batches), lambda row: row[:3]):
+            yield from _join_by_sets(list(rows), percent)
+
+    rows = dealt.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "own")
+    return materialise(rows.mapInArrow(run, "a bigint, b bigint"), "links")
 
 
 def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
@@ -250,6 +293,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = shared.join(parts, "doc_id")
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high").select("band", "n")
     likely = _across(placed.join(mixed, "band").join(first.select("doc_id", "sketch", "bands"), "doc_id"), least)
-    parts = _joined(parts, _links_in_blocks(likely, docs, shingle_words, percent)).withColumnRenamed("part", "component_id")
+    links = _links_in_clusters(likely, parts, first.select("doc_id", "n_shingles"), docs, shingle_words, percent)
+    parts = _joined(parts, links).withColumnRenamed("part", "component_id")
     return signed.select("doc_id", "n_shingles").join(parts, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
