@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tideline.operators.events import decode_events
 from tideline.sources import listing as L
-from tideline.sources.lines import read_log_lines, runs_from_one
+from tideline.sources.lines import SPREAD_BYTES, lines_of, read_log_lines, runs_from_one, spread
 
 ROOT = "hdfs://ns-c1/spark-history"
 LISTING_SCHEMA = "file_path string, length bigint, modification_time timestamp"
@@ -144,3 +146,28 @@ def test_lines_with_json_white_space_at_either_end(spark):
     lines = [whole + end for end in ("\r", "\t", "\n", " \r\n", "")] + ["\t\r " + whole, whole + "x", whole + "\x0b"]
     rows = spark.createDataFrame([("log", i, x) for i, x in enumerate(lines)], "log_path string, log_seq bigint, line string")
     assert sorted(r.seq for r in decode_events(rows).select("seq").collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_lines_are_spread_over_more_tasks_as_the_table_grows(spark):
+    def tasks(rows):
+        lines = spark.range(rows).select(F.lit("log").alias("file_path"), F.col("id").alias("line_no"), F.lit("{}").alias("line"))
+        plan = spread(lines, 8)._jdf.queryExecution().optimizedPlan()
+        return plan.numPartitions(), int(plan.stats().sizeInBytes())
+
+    assert tasks(1000)[0] == 8
+    for rows in (2_000_000, 8_000_000):
+        count, size = tasks(rows)
+        assert count > 8 and size / count <= SPREAD_BYTES
+
+
+def test_lines_of_listed_files_are_not_gathered_by_file(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "file_path string, line_no bigint, line string")
+        files = spark.createDataFrame([("a",), ("a",), ("c",)], "file_path string")
+        kept = lines_of(lines, files)
+        assert sorted(r.line for r in kept.collect()) == ["x", "y"]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

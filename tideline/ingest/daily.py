@@ -95,7 +95,7 @@ def log_lines_for(spark: SparkSession, files: DataFrame, lines: DataFrame | None
     pending files goes through the driver, as the file reader takes paths.
     """
     if lines is not None:
-        return read_log_lines(lines.join(files.select("file_path"), "file_path", "left_semi"), logs=files), None
+        return read_log_lines(lines, files, logs=files), None
     paths = [r["file_path"] for r in files.filter(F.col("length") > 0).select("file_path").collect()]
     text, rejected = read_checked_logs(spark, paths)
     return read_log_lines(text, logs=files), rejected.join(files.select("file_path", "log_path").distinct(), "file_path")
